@@ -169,3 +169,20 @@ def conform_funnel_metrics(funnel: DataFrame) -> DataFrame:
         c("bounces").try_cast("int").alias("bounces"),
         F.round(c("bounce_rate").cast("decimal(38,10)"), 4).try_cast("decimal(12,4)")
         .alias("bounce_rate"), "processing_date")
+
+
+def upsert_products(existing: DataFrame, current: DataFrame) -> DataFrame:
+    """Merge the current product dimension into the stored one.
+
+    Known products take the current description and keep their earliest
+    ``created_at``; new products are inserted; products absent from
+    ``current`` stay exactly as stored, duplicates included.
+    """
+    c = F.col
+    first_seen = existing.groupBy("product_id").agg(F.min("created_at").alias("_created"))
+    updated = (current.join(first_seen, "product_id", "left")
+               .select("product_id", "product_name", "category", "subcategory", "brand", "sku",
+                       "base_price", F.coalesce(c("_created"), c("created_at")).alias("created_at"),
+                       "updated_at"))
+    kept = existing.join(current.select("product_id"), "product_id", "left_anti")
+    return kept.select(*updated.columns).unionByName(updated)

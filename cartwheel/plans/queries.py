@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import curated, dedup, enrich, quality, warehouse, windows
-from . import reports
+from ..operators import dedup, enrich, quality, validate, warehouse, windows
+from ..session import scratch_path
+from ..sources import landed, schemas
+from . import catalog, daily, ingest, lake, publish, reports
 from .frames import Landed, dedup_order_lines
 
 AS_OF = reports.DEFAULT_AS_OF
@@ -166,3 +168,193 @@ def fact_order_items(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_user_activity(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.fact_user_activity(Landed(spark, root).activity_dedup)
+
+
+# --- raw event log ----------------------------------------------------------
+
+def _checked(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.validated(Landed(spark, root).feed)
+
+
+def decode_activity(spark: SparkSession, root: str) -> DataFrame:
+    parsed = validate.parse(Landed(spark, root).feed)
+    return validate.decode(parsed, schemas.TOPIC_ACTIVITY)
+
+
+def decode_purchases(spark: SparkSession, root: str) -> DataFrame:
+    parsed = validate.parse(Landed(spark, root).feed)
+    return validate.decode(parsed, schemas.TOPIC_PURCHASES)
+
+
+def validate_events(spark: SparkSession, root: str) -> DataFrame:
+    return validate.validate_events(Landed(spark, root).feed)
+
+
+def dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected records written to their own sink, read back."""
+    out = scratch_path(spark, "dead-letters")
+    validate.dead_letters(_checked(spark, root)).write.mode("append").parquet(out)
+    return spark.read.parquet(out)
+
+
+def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
+    return validate.ingest_counts(_checked(spark, root))
+
+
+def drop_malformed(spark: SparkSession, root: str) -> DataFrame:
+    return validate.drop_malformed(validate.parse(Landed(spark, root).feed))
+
+
+def land_raw(spark: SparkSession, root: str) -> DataFrame:
+    paths = ingest.land_raw(Landed(spark, root).feed, scratch_path(spark, "raw"))
+    return ingest.raw_partition_counts(spark, paths)
+
+
+def feed_batch_backfill(spark: SparkSession, root: str) -> DataFrame:
+    paths = ingest.replay(Landed(spark, root).feed, scratch_path(spark, "backfill"))
+    return ingest.sink_counts(spark, paths)
+
+
+def event_publish_job(spark: SparkSession, root: str) -> DataFrame:
+    """Records encoded for the log, written to a file log sink and read back."""
+    t = Landed(spark, root)
+    out = scratch_path(spark, "published")
+    publish.write_log(publish.publish_records(t.activity_raw, t.purchases_raw), out)
+    return spark.read.parquet(out).select("topic", "key", "value")
+
+
+# --- lake, catalog and daily jobs -------------------------------------------
+
+PROCESSING_DATE = "2026-11-29"
+
+
+def _lake_with_processed(spark: SparkSession, root: str) -> str:
+    t = Landed(spark, root)
+    lake_root = scratch_path(spark, "lake")
+    lake.write_processed(t.activity, t.purchases, lake_root)
+    return lake_root
+
+
+def register_tables(spark: SparkSession, root: str) -> DataFrame:
+    t = Landed(spark, root)
+    lake_root = _lake_with_processed(spark, root)
+    daily.write_curated({"daily_sales": t.daily_sales,
+                         "category_performance": t.category_performance,
+                         "funnel_metrics": t.funnel_metrics}, lake_root)
+    return catalog.partition_summary(spark, catalog.register_lake(spark, lake_root))
+
+
+def catalog_day_scan(spark: SparkSession, root: str, day=PROCESSING_DATE) -> DataFrame:
+    lake_root = _lake_with_processed(spark, root)
+    tables = catalog.register_lake(spark, lake_root)
+    purchases = [t for t in tables if t.endswith(".purchases")][0]
+    return catalog.scan_day(spark, purchases, day).select(
+        "event_id", "order_id", "user_id", "payment_status", "order_total", "date",
+        "kafka_partition", "kafka_offset")
+
+
+def curated_replace_day(spark: SparkSession, root: str, day=PROCESSING_DATE) -> DataFrame:
+    """Curated tables for every date, then ``day`` rewritten twice; counts read back."""
+    t = Landed(spark, root)
+    lake_root = scratch_path(spark, "curated")
+    summaries = {"daily_sales": t.daily_sales, "category_performance": t.category_performance,
+                 "funnel_metrics": t.funnel_metrics}
+    daily.write_curated(summaries, lake_root)
+    for _ in range(2):
+        for name, df in summaries.items():
+            lake.replace_partition(df, lake.path_of(lake_root, lake.CURATED[name]), "date", day)
+    return daily.curated_counts(spark, lake_root)
+
+
+def daily_curation_job(spark: SparkSession, root: str, day=PROCESSING_DATE) -> DataFrame:
+    lake_root = _lake_with_processed(spark, root)
+    wh_root = scratch_path(spark, "warehouse")
+    daily.run_daily(spark, lake_root, day, wh_root)
+    return daily.run_daily(spark, lake_root, day, wh_root)
+
+
+def daily_backfill(spark: SparkSession, root: str, start="2026-08-01", end="2026-11-30") -> DataFrame:
+    lake_root = _lake_with_processed(spark, root)
+    daily.backfill(spark, lake_root, start, end, scratch_path(spark, "warehouse"))
+    return daily.curated_counts(spark, lake_root)
+
+
+# --- warehouse loads --------------------------------------------------------
+
+def warehouse_summaries(spark: SparkSession, root: str) -> DataFrame:
+    t = Landed(spark, root)
+    wh_root = scratch_path(spark, "warehouse")
+    conformed = {"daily_sales": warehouse.conform_daily_sales(t.daily_sales),
+                 "category_performance": warehouse.conform_category_performance(t.category_performance),
+                 "funnel_metrics": warehouse.conform_funnel_metrics(t.funnel_metrics)}
+    frames = []
+    for name, df in conformed.items():
+        path = daily.load_warehouse_table(df, wh_root, name)
+        frames.append(lake.partition_counts(spark, path, "table_name", name, ["date"]))
+    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+
+
+def warehouse_replace_day(spark: SparkSession, root: str, day="2026-08-18") -> DataFrame:
+    """The warehouse daily sales table after replacing ``day`` with freshly curated rows."""
+    t = Landed(spark, root)
+    wh_root = scratch_path(spark, "warehouse")
+    existing = landed.read_table(spark, root, landed.DW_DAILY_SALES)
+    path = daily.load_warehouse_table(existing, wh_root, "daily_sales")
+    fresh = warehouse.conform_daily_sales(t.daily_sales)
+    lake.replace_partition(fresh, path, "date", day)
+    cols = existing.columns
+    return lake.read_partitioned(spark, path).select(*cols)
+
+
+def dim_product_upsert(spark: SparkSession, root: str) -> DataFrame:
+    t = Landed(spark, root)
+    current = warehouse.dim_product(t.lines_full)
+    existing = landed.read_table(spark, root, landed.DW_PRODUCTS)
+    merged = warehouse.upsert_products(existing, current)
+    out = scratch_path(spark, "dw-products")
+    merged.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def warehouse_build_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Landed(spark, root)
+    wh_root = scratch_path(spark, "warehouse")
+    tables = warehouse_tables(spark, t)
+    rows = []
+    for name, df in tables.items():
+        path = lake.path_of(wh_root, f"star/{name}")
+        df.write.mode("overwrite").parquet(path)
+        rows.append((name, spark.read.parquet(path).count()))
+    return spark.createDataFrame(rows, "table_name string, rows bigint")
+
+
+def warehouse_tables(spark: SparkSession, t: Landed, start="2026-08-01", end="2026-11-30") -> dict:
+    """The nine warehouse tables with their declared types."""
+    return {"dim_product": warehouse.dim_product(t.lines_full),
+            "dim_user": warehouse.dim_user(t.activity),
+            "dim_date": warehouse.dim_date(spark, start, end),
+            "fact_orders": warehouse.fact_orders(t.purchases_dedup),
+            "fact_order_items": warehouse.fact_order_items(t.lines_dedup),
+            "fact_user_activity": warehouse.fact_user_activity(t.activity_dedup),
+            "daily_sales": warehouse.conform_daily_sales(t.daily_sales),
+            "category_performance": warehouse.conform_category_performance(t.category_performance),
+            "funnel_metrics": warehouse.conform_funnel_metrics(t.funnel_metrics)}
+
+
+# --- all reports ------------------------------------------------------------
+
+REPORTS = ("daily_revenue_trend", "top_products", "conversion_funnel", "revenue_by_device_channel",
+           "customer_segments", "payment_methods", "geo_revenue", "hourly_traffic",
+           "coupon_effectiveness", "ab_test_results", "revenue_growth", "month_over_month",
+           "top_customers", "category_share")
+
+
+def report_suite(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """All fourteen reports for one as_of, each stored as a catalog table; rows per report."""
+    out_root = scratch_path(spark, "reports")
+    rows = []
+    for name in REPORTS:
+        result = globals()[name](spark, root, as_of)
+        table = catalog.publish_result(result, catalog.REPORTS_DB, name, f"{out_root}/{name}")
+        rows.append((name, spark.table(table).count()))
+    return spark.createDataFrame(rows, "report string, rows bigint")
