@@ -16,11 +16,12 @@ POSITION = ("kafka_partition", "kafka_offset")
 
 def first_copy(df: DataFrame, key: str = "event_id", order=POSITION) -> DataFrame:
     """One row per non-NULL ``key``: the copy with the smallest ``order`` tuple."""
-    others = [c for c in df.columns if c != key]
+    columns = df.columns
+    others = [c for c in columns if c != key]
     best = (df.where(F.col(key).isNotNull())
             .groupBy(key)
             .agg(F.min_by(F.struct(*others), F.struct(*order)).alias("_first")))
-    return best.select(key, *[F.col(f"_first.{c}").alias(c) for c in others]).select(*df.columns)
+    return best.select(*[F.col(key) if c == key else F.col(f"_first.{c}").alias(c) for c in columns])
 
 
 def dedup_summary(activity: DataFrame, purchases: DataFrame) -> DataFrame:

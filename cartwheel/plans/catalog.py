@@ -19,8 +19,8 @@ def register_table(spark: SparkSession, database: str, name: str, path: str,
     """Create (once) an external Parquet table over ``path`` and discover its partitions."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     qualified = f"{database}.{name}"
-    parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet {parts} LOCATION '{path}'")
+    # Columns and partitioning are discovered from the folder itself.
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{path}'")
     if partition_by:
         spark.catalog.recoverPartitions(qualified)
     return qualified

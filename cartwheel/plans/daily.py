@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,10 +48,11 @@ def run_daily(spark: SparkSession, lake_root: str, day, warehouse_root: str | No
               log=print) -> DataFrame:
     """Curate one processing date and replace it in the curated lake and the warehouse."""
     day = dt.date.fromisoformat(str(day))
-    pick = lake.day_filter(day)
-    activity = lake.read_processed(spark, lake_root, "user_activity").where(pick)
-    purchases = lake.read_processed(spark, lake_root, "purchases").where(pick)
-    lines = lake.read_processed(spark, lake_root, "order_items").where(pick)
+    # Only the day's partition folders are listed and read; the day's rows are
+    # kept for the profile and the three summaries, then released.
+    inputs = [lake.read_processed_day(spark, lake_root, name, day).persist(StorageLevel.MEMORY_AND_DISK)
+              for name in ("user_activity", "purchases", "order_items")]
+    activity, purchases, lines = inputs
 
     profile = (_profile(activity, "activity", ["event_id"], day)
                .unionByName(_profile(purchases, "purchases", ["event_id"], day))
@@ -64,10 +66,14 @@ def run_daily(spark: SparkSession, lake_root: str, day, warehouse_root: str | No
     summaries = day_summaries(dedup.first_copy(activity), dedup.first_copy(purchases),
                               _dedup_lines(lines))
     for name, df in summaries.items():
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
         lake.replace_partition(df, lake.path_of(lake_root, lake.CURATED[name]), "date", day)
         if warehouse_root:
             lake.replace_partition(_CONFORM[name](df),
                                    lake.path_of(warehouse_root, WAREHOUSE[name]), "date", day)
+        df.unpersist()
+    for df in inputs:
+        df.unpersist()
     return spark.createDataFrame(stored_profile, profile.schema) if stored_profile else \
         spark.createDataFrame([], profile.schema)
 

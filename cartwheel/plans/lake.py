@@ -76,8 +76,17 @@ def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+_SCHEMAS: dict = {}
+
+
 def processed_schema(spark: SparkSession, name: str):
     """Schema of a processed table, partition columns last, as it is read back."""
+    if name not in _SCHEMAS:
+        _SCHEMAS[name] = _derive_schema(spark, name)
+    return _SCHEMAS[name]
+
+
+def _derive_schema(spark: SparkSession, name: str):
     empty_a = spark.createDataFrame([], schemas.ACTIVITY_LANDED)
     empty_p = spark.createDataFrame([], schemas.PURCHASE_LANDED)
     if name == "user_activity":
@@ -93,6 +102,23 @@ def read_processed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_partitioned(spark, path_of(root, PROCESSED[name]), processed_schema(spark, name))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def read_processed_day(spark: SparkSession, root: str, name: str, day) -> DataFrame:
+    """One day of a processed table, listing only that day's folder (no table-wide scan)."""
+    d = dt.date.fromisoformat(str(day))
+    base = path_of(root, PROCESSED[name])
+    folder = f"{base}/year={d.year}/month={d.month}/day={d.day}"
+    schema = processed_schema(spark, name)
+    if not exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.option("basePath", base).schema(schema).parquet(folder)
+
+
 def day_filter(day) -> "F.Column":
     """Predicate on the year/month/day partition columns selecting one day."""
     d = dt.date.fromisoformat(str(day))
