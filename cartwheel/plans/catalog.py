@@ -19,6 +19,9 @@ def register_table(spark: SparkSession, database: str, name: str, path: str,
     """Create (once) an external Parquet table over ``path`` and discover its partitions."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     qualified = f"{database}.{name}"
+    if spark.catalog.tableExists(qualified) and _location(spark, qualified) != _normalized(spark, path):
+        # Same name, another folder: re-point it (external table, no data is touched).
+        spark.sql(f"DROP TABLE {qualified}")
     # Columns and partitioning are discovered from the folder itself.
     spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{path}'")
     if partition_by:
@@ -30,11 +33,23 @@ _PARTITIONS = {"user_activity": lake.PROCESSED_PARTITIONS, "purchases": lake.PRO
                "order_items": lake.ITEMS_PARTITIONS}
 
 
-def register_lake(spark: SparkSession, lake_root: str) -> list[str]:
+def register_lake(spark: SparkSession, lake_root: str, databases=(PROCESSED_DB, CURATED_DB)) -> list[str]:
     """Register the processed and curated folders; rerunning picks up new partitions."""
     return [register_table(spark, database, name, lake.path_of(lake_root, rel),
                            _PARTITIONS.get(name, lake.CURATED_PARTITIONS))
-            for database, name, rel in _TABLES]
+            for database, name, rel in _TABLES if database in databases]
+
+
+def _location(spark: SparkSession, qualified: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()
+    return next((r.data_type for r in rows if r.col_name == "Location"), "")
+
+
+def _normalized(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hp).toString()
 
 
 def partition_summary(spark: SparkSession, tables: list[str]) -> DataFrame:

@@ -246,7 +246,7 @@ def register_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_day_scan(spark: SparkSession, root: str, day=PROCESSING_DATE) -> DataFrame:
     lake_root = _lake_with_processed(spark, root)
-    tables = catalog.register_lake(spark, lake_root)
+    tables = catalog.register_lake(spark, lake_root, databases=(catalog.PROCESSED_DB,))
     purchases = [t for t in tables if t.endswith(".purchases")][0]
     return catalog.scan_day(spark, purchases, day).select(
         "event_id", "order_id", "user_id", "payment_status", "order_total", "date",
