@@ -52,7 +52,21 @@ def _type_ok(v: Column, dtype: T.DataType) -> Column:
         return _is_object(v)
     if isinstance(dtype, T.ArrayType):
         return _elements(v).isNotNull()
+    return _scalar_ok(v, F.schema_of_variant(v), dtype)
+
+
+def _status(v: Column, dtype: T.DataType) -> Column:
+    """'ok', 'missing' (absent or null) or 'type' (wrong JSON type) for one value."""
+    if isinstance(dtype, (T.StructType, T.ArrayType)):
+        return (F.when(~_present(v), F.lit(MISSING))
+                .when(_type_ok(v, dtype), F.lit(OK)).otherwise(F.lit(WRONG)))
+    # One type lookup serves both tests: absent gives NULL, JSON null gives VOID.
     k = F.schema_of_variant(v)
+    return (F.when(k.isNull() | (k == "VOID"), F.lit(MISSING))
+            .when(_scalar_ok(v, k, dtype), F.lit(OK)).otherwise(F.lit(WRONG)))
+
+
+def _scalar_ok(v: Column, k: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return k == "STRING"
     if isinstance(dtype, T.BooleanType):
@@ -65,12 +79,6 @@ def _type_ok(v: Column, dtype: T.DataType) -> Column:
     raise TypeError(dtype)
 
 
-def _status(v: Column, dtype: T.DataType) -> Column:
-    """'ok', 'missing' (absent or null) or 'type' (wrong JSON type) for one value."""
-    return (F.when(~_present(v), F.lit(MISSING))
-            .when(_type_ok(v, dtype), F.lit(OK)).otherwise(F.lit(WRONG)))
-
-
 def _typed(v: Column, dtype: T.DataType) -> Column:
     """The value at ``v`` as ``dtype``, or NULL when absent, null or mistyped."""
     ok = _present(v) & _type_ok(v, dtype)

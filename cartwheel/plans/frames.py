@@ -35,7 +35,7 @@ class Landed:
 
     @cached_property
     def feed(self) -> DataFrame:
-        return landed.read_feed(self.spark, self.root)
+        return landed.spread(landed.read_feed(self.spark, self.root))
 
     # every row, repeats kept (the reports' input)
     @cached_property

@@ -36,3 +36,16 @@ def read_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy stage (JSON parsing) at least one partition per core.
+
+    Large inputs already arrive in more splits than there are cores and pass
+    through untouched; a small log stored in a single file would otherwise be
+    parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
