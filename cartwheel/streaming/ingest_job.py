@@ -53,47 +53,64 @@ WINDOW_SINKS = ("sales_windows", "funnel_windows")
 
 @dataclass
 class IngestCounts:
-    """Running totals of the ingest metrics observed on each micro-batch."""
-    activity: int = 0
-    purchases: int = 0
-    errors: int = 0
-    batches: int = 0
+    """Totals of the ingest metrics observed on each micro-batch (one entry per batch id)."""
+    per_batch: dict = field(default_factory=dict)
     lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
-    def add(self, row) -> None:
+    def record(self, batch_id: int, row) -> None:
         with self.lock:
-            self.activity += int(row["activity"] or 0)
-            self.purchases += int(row["purchases"] or 0)
-            self.errors += int(row["errors"] or 0)
-            self.batches += 1
+            self.per_batch[batch_id] = (int(row["activity"] or 0), int(row["purchases"] or 0),
+                                        int(row["errors"] or 0))
+
+    def _sum(self, i: int) -> int:
+        with self.lock:
+            return sum(v[i] for v in self.per_batch.values())
+
+    @property
+    def activity(self) -> int:
+        return self._sum(0)
+
+    @property
+    def purchases(self) -> int:
+        return self._sum(1)
+
+    @property
+    def errors(self) -> int:
+        return self._sum(2)
 
     @property
     def total(self) -> int:
         return self.activity + self.purchases
 
+    @property
+    def batches(self) -> int:
+        return len(self.per_batch)
+
 
 class _IngestListener(StreamingQueryListener):
-    """Totals the observed ingest metrics and the rows dropped as late, per query."""
+    """Collects, per query and batch id, the observed ingest metrics and late-row drops."""
 
     def __init__(self, prefix: str, counts: IngestCounts):
         self.prefix, self.counts = prefix, counts
-        self.dropped: dict[str, int] = {}
+        self.dropped: dict[tuple[str, int], int] = {}
         self.lock = threading.Lock()
 
     def onQueryStarted(self, event):
         pass
 
     def onQueryProgress(self, event):
-        progress = event.progress
+        self.take(event.progress)
+
+    def take(self, progress) -> None:
         name = progress.name or ""
         if not name.startswith(self.prefix):
             return
         short = name[len(self.prefix) + 1:]
         if short == "dead_letters" and "ingest" in progress.observedMetrics:
-            self.counts.add(progress.observedMetrics["ingest"])
+            self.counts.record(progress.batchId, progress.observedMetrics["ingest"])
         late = sum(int(op.numRowsDroppedByWatermark or 0) for op in progress.stateOperators)
         with self.lock:
-            self.dropped[short] = self.dropped.get(short, 0) + late
+            self.dropped[(short, progress.batchId)] = late
 
     def onQueryIdle(self, event):
         pass
@@ -143,6 +160,7 @@ class IngestJob:
         self.counts = IngestCounts()
         self.queries: dict[str, StreamingQuery] = {}
         self._listener = None
+        self._registered = False
         self._tag = f"ingest_{abs(hash(self.checkpoint_root)) % 10**8}"
 
     # ---- locations --------------------------------------------------------
@@ -238,7 +256,9 @@ class IngestJob:
     def listen(self) -> None:
         if self._listener is None:
             self._listener = _IngestListener(self._tag, self.counts)
+        if not self._registered:
             self.spark.streams.addListener(self._listener)
+            self._registered = True
 
     def start(self) -> "IngestJob":
         self.listen()
@@ -279,15 +299,24 @@ class IngestJob:
                 self.queries[n].processAllAvailable()
                 self.queries[n].processAllAvailable()
 
+    def collect_progress(self) -> None:
+        """Fold the queries' recent progress into the totals (events arrive asynchronously)."""
+        if self._listener is None:
+            return
+        for q in self.queries.values():
+            for progress in q.recentProgress:
+                self._listener.take(progress)
+
     def stop(self) -> None:
+        self.collect_progress()
         for q in self.queries.values():
             if q.isActive:
                 q.stop()
-        if self._listener is not None:
+        if self._listener is not None and self._registered:
             self.spark.streams.removeListener(self._listener)
-            self._listener = None
+            self._registered = False
 
     def dropped_by_watermark(self) -> dict[str, int]:
         """Rows each window query dropped as too late, as the engine reports them."""
         seen = self._listener.dropped if self._listener else {}
-        return {n: seen.get(n, 0) for n in WINDOW_SINKS}
+        return {n: sum(v for (q, _), v in seen.items() if q == n) for n in WINDOW_SINKS}
