@@ -29,125 +29,124 @@ _INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _FLOATING = ("DOUBLE", "FLOAT")
 OK, MISSING, WRONG = "ok", "missing", "type"
 
+# The checks are generated as SQL expression text and handed to Spark in one
+# piece per column: building thousands of Column objects one call at a time
+# would cost more than validating a large batch.
 
-def _at(v: Column, field: str) -> Column:
-    return F.variant_get(v, f"$.{field}", "variant")
 
+def _q(text: str) -> str:
+    return "'" + text.replace("'", "\\'") + "'"
 
-def _present(v: Column) -> Column:
-    return v.isNotNull() & ~F.is_variant_null(v)
 
+def _at(v: str, field: str) -> str:
+    return f"variant_get({v}, {_q('$.' + field)}, 'variant')"
 
-def _is_object(v: Column) -> Column:
+
+def _is_object(v: str) -> str:
     # Casting to an empty struct succeeds exactly for JSON objects and reads no fields.
-    return F.try_variant_get(v, "$", "struct<>").isNotNull()
+    return f"(try_variant_get({v}, '$', 'struct<>') IS NOT NULL)"
 
 
-def _elements(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "array<variant>")
+def _elements(v: str) -> str:
+    return f"try_variant_get({v}, '$', 'array<variant>')"
 
 
-def _type_ok(v: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.StructType):
-        return _is_object(v)
-    if isinstance(dtype, T.ArrayType):
-        return _elements(v).isNotNull()
-    return _scalar_ok(v, F.schema_of_variant(v), dtype)
+def _present(v: str) -> str:
+    return f"({v} IS NOT NULL AND NOT is_variant_null({v}))"
 
 
-def _status(v: Column, dtype: T.DataType) -> Column:
-    """'ok', 'missing' (absent or null) or 'type' (wrong JSON type) for one value."""
-    if isinstance(dtype, (T.StructType, T.ArrayType)):
-        return (F.when(~_present(v), F.lit(MISSING))
-                .when(_type_ok(v, dtype), F.lit(OK)).otherwise(F.lit(WRONG)))
-    # One type lookup serves both tests: absent gives NULL, JSON null gives VOID.
-    k = F.schema_of_variant(v)
-    return (F.when(k.isNull() | (k == "VOID"), F.lit(MISSING))
-            .when(_scalar_ok(v, k, dtype), F.lit(OK)).otherwise(F.lit(WRONG)))
-
-
-def _scalar_ok(v: Column, k: Column, dtype: T.DataType) -> Column:
+def _scalar_ok(v: str, k: str, dtype: T.DataType) -> str:
     if isinstance(dtype, T.StringType):
-        return k == "STRING"
+        return f"({k} = 'STRING')"
     if isinstance(dtype, T.BooleanType):
-        return k == "BOOLEAN"
+        return f"({k} = 'BOOLEAN')"
     if isinstance(dtype, T.IntegerType):
-        whole = k.isin(*_INTEGRAL) | k.rlike(r"^DECIMAL\(\d+,0\)$")
-        return whole & F.try_variant_get(v, "$", "int").isNotNull()
+        ints = ", ".join(_q(t) for t in _INTEGRAL)
+        return (f"(({k} IN ({ints}) OR {k} RLIKE '^DECIMAL\\\\(\\\\d+,0\\\\)$') "
+                f"AND try_variant_get({v}, '$', 'int') IS NOT NULL)")
     if isinstance(dtype, (T.DoubleType, T.LongType)):
-        return k.isin(*_INTEGRAL, *_FLOATING) | k.startswith("DECIMAL")
+        nums = ", ".join(_q(t) for t in _INTEGRAL + _FLOATING)
+        return f"({k} IN ({nums}) OR startswith({k}, 'DECIMAL'))"
     raise TypeError(dtype)
 
 
-def _typed(v: Column, dtype: T.DataType) -> Column:
-    """The value at ``v`` as ``dtype``, or NULL when absent, null or mistyped."""
-    ok = _present(v) & _type_ok(v, dtype)
+def _type_ok(v: str, dtype: T.DataType) -> str:
     if isinstance(dtype, T.StructType):
-        return F.when(ok, F.struct(*[_typed(_at(v, f.name), f.dataType).alias(f.name)
-                                     for f in dtype.fields]))
+        return _is_object(v)
     if isinstance(dtype, T.ArrayType):
-        return F.when(ok, F.transform(_elements(v), lambda x: _typed(x, dtype.elementType)))
-    return F.when(ok, F.try_variant_get(v, "$", dtype.simpleString()))
+        return f"({_elements(v)} IS NOT NULL)"
+    return _scalar_ok(v, f"schema_of_variant({v})", dtype)
 
 
-def _line_status(item: T.StructType):
-    """Lambda giving the status struct of one order line."""
-    def status(x):
-        return F.struct(_status(x, item).alias("_self"),
-                        *[_status(_at(x, f.name), f.dataType).alias(f.name) for f in item.fields])
-    return status
+def _status(v: str, dtype: T.DataType) -> str:
+    """SQL for 'ok', 'missing' (absent or null) or 'type' (wrong JSON type) of one value."""
+    if isinstance(dtype, (T.StructType, T.ArrayType)):
+        return (f"CASE WHEN NOT {_present(v)} THEN 'missing' "
+                f"WHEN {_type_ok(v, dtype)} THEN 'ok' ELSE 'type' END")
+    # One type lookup serves both tests: absent gives NULL, JSON null gives VOID.
+    k = f"schema_of_variant({v})"
+    return (f"CASE WHEN {k} IS NULL OR {k} = 'VOID' THEN 'missing' "
+            f"WHEN {_scalar_ok(v, k, dtype)} THEN 'ok' ELSE 'type' END")
 
 
-def _statuses(doc: Column, fields) -> list[Column]:
-    """One status column per field path, each computed once per record.
+def _typed(v: str, dtype: T.DataType, depth: int = 0) -> str:
+    """SQL for the value at ``v`` as ``dtype``, or NULL when absent, null or mistyped."""
+    ok = f"({_present(v)} AND {_type_ok(v, dtype)})"
+    if isinstance(dtype, T.StructType):
+        parts = ", ".join(f"{_q(f.name)}, {_typed(_at(v, f.name), f.dataType, depth)}"
+                          for f in dtype.fields)
+        return f"CASE WHEN {ok} THEN named_struct({parts}) END"
+    if isinstance(dtype, T.ArrayType):
+        x = f"x{depth}"
+        return (f"CASE WHEN {ok} THEN transform({_elements(v)}, "
+                f"{x} -> {_typed(x, dtype.elementType, depth + 1)}) END")
+    return f"CASE WHEN {ok} THEN try_variant_get({v}, '$', {_q(dtype.simpleString())}) END"
+
 
-    Struct children get ``<field>__<child>``; order lines get ``items__lines``,
-    an array of per-line structs (``_self`` plus one status per line field).
-    """
+def _statuses(doc: str, fields) -> list[tuple[str, str]]:
+    """(path, SQL) of every status of an event: fields, struct children, per-line structs."""
     out = []
     for name, dtype in fields:
         v = _at(doc, name)
-        out.append(_status(v, dtype).alias(name))
+        out.append((name, _status(v, dtype)))
         if isinstance(dtype, T.StructType):
-            out += [_status(_at(v, f.name), f.dataType).alias(f"{name}__{f.name}")
-                    for f in dtype.fields]
+            out += [(f"{name}__{f.name}", _status(_at(v, f.name), f.dataType)) for f in dtype.fields]
         elif isinstance(dtype, T.ArrayType):
-            out.append(F.transform(_elements(v), _line_status(dtype.elementType))
-                       .alias(f"{name}__lines"))
+            item = dtype.elementType
+            parts = ", ".join([f"'_self', {_status('x', item)}"] +
+                              [f"{_q(f.name)}, {_status(_at('x', f.name), f.dataType)}"
+                               for f in item.fields])
+            out.append((f"{name}__lines", f"transform({_elements(v)}, x -> named_struct({parts}))"))
     return out
 
 
-def _line_has(lines: Column, field: str, status: str) -> Column:
-    def pred(x):
-        return (x["_self"] == OK) & (x[field] == status)
-    return F.exists(lines, pred)
-
-
-def _codes(st: Column, fields, optional: tuple[str, ...]) -> Column:
-    """Sorted distinct error codes from the status struct ``st``."""
+def _codes(col, fields, optional: tuple[str, ...]) -> str:
+    """SQL for the sorted distinct error codes, given status columns named by ``col(path)``."""
     codes = []
     for name, dtype in fields:
-        s = st[name]
+        s = col(name)
         if name not in optional:
-            codes.append(F.when(s == MISSING, F.lit(f"missing:{name}")))
-        codes.append(F.when(s == WRONG, F.lit(f"type:{name}")))
+            codes.append(f"CASE WHEN {s} = 'missing' THEN {_q('missing:' + name)} END")
+        codes.append(f"CASE WHEN {s} = 'type' THEN {_q('type:' + name)} END")
         if isinstance(dtype, T.StructType):
             child_optional = schemas.PAYMENT_OPTIONAL if name == "payment" else ()
             for f in dtype.fields:
-                cs = st[f"{name}__{f.name}"]
+                cs = col(f"{name}__{f.name}")
                 if f.name not in child_optional:
-                    codes.append(F.when((s == OK) & (cs == MISSING), F.lit(f"missing:{name}.{f.name}")))
-                codes.append(F.when((s == OK) & (cs == WRONG), F.lit(f"type:{name}.{f.name}")))
+                    codes.append(f"CASE WHEN {s} = 'ok' AND {cs} = 'missing' "
+                                 f"THEN {_q(f'missing:{name}.{f.name}')} END")
+                codes.append(f"CASE WHEN {s} = 'ok' AND {cs} = 'type' "
+                             f"THEN {_q(f'type:{name}.{f.name}')} END")
         elif isinstance(dtype, T.ArrayType):
-            lines = st[f"{name}__lines"]
-            codes.append(F.when((s == OK) & F.exists(lines, lambda x: x["_self"] != OK),
-                                F.lit(f"type:{name}[]")))
+            lines = col(f"{name}__lines")
+            codes.append(f"CASE WHEN {s} = 'ok' AND exists({lines}, x -> x._self != 'ok') "
+                         f"THEN {_q(f'type:{name}[]')} END")
             for f in dtype.elementType.fields:
-                codes.append(F.when((s == OK) & _line_has(lines, f.name, MISSING),
-                                    F.lit(f"missing:{name}[].{f.name}")))
-                codes.append(F.when((s == OK) & _line_has(lines, f.name, WRONG),
-                                    F.lit(f"type:{name}[].{f.name}")))
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*codes))))
+                for status in ("missing", "type"):
+                    codes.append(f"CASE WHEN {s} = 'ok' AND exists({lines}, x -> x._self = 'ok' "
+                                 f"AND x.{f.name} = '{status}') "
+                                 f"THEN {_q(f'{status}:{name}[].{f.name}')} END")
+    return f"array_sort(array_distinct(array_compact(array({', '.join(codes)}))))"
 
 
 def parse(feed: DataFrame) -> DataFrame:
@@ -163,42 +162,23 @@ def with_errors(parsed: DataFrame) -> DataFrame:
     JSON lookup runs once per record (a status used by several codes is not
     inlined again), and the codes are derived from them in a second projection.
     """
-    doc, topic = F.col("doc"), F.col("topic")
     stages = [("_a", schemas.TOPIC_ACTIVITY, schemas.ACTIVITY_FIELDS, schemas.ACTIVITY_OPTIONAL),
               ("_p", schemas.TOPIC_PURCHASES, schemas.PURCHASE_FIELDS, schemas.PURCHASE_OPTIONAL)]
-    status_cols, per_topic, staged_names = [], [], []
-    for prefix, name, fields, optional in stages:
-        cols = _statuses(doc, fields)
-        names = [f"{prefix}{i}" for i in range(len(cols))]
-        status_cols += [F.when(topic == name, c).alias(n) for c, n in zip(cols, names)]
-        staged_names += names
-        per_topic.append((prefix, name, fields, optional, names))
-    staged = parsed.select("*", _is_object(doc).alias("_is_object"), *status_cols)
-    errors = (F.when(doc.isNull(), F.array(F.lit("not_json")))
-              .when(~F.col("_is_object"), F.array(F.lit("not_object"))))
-    for prefix, name, fields, optional, names in per_topic:
-        lookup = _StatusLookup(fields, names)
-        errors = errors.when(topic == name, _codes(lookup, fields, optional))
-    errors = errors.otherwise(F.array(F.lit("unknown_topic")))
-    return (staged.withColumn("errors", errors).withColumn("is_valid", F.size("errors") == 0)
-            .drop("_is_object", *staged_names))
-
-
-class _StatusLookup:
-    """Maps a status path (``field``, ``field__child``, ``items__lines``) to its column."""
-
-    def __init__(self, fields, names):
-        paths = []
-        for name, dtype in fields:
-            paths.append(name)
-            if isinstance(dtype, T.StructType):
-                paths += [f"{name}__{f.name}" for f in dtype.fields]
-            elif isinstance(dtype, T.ArrayType):
-                paths.append(f"{name}__lines")
-        self._cols = dict(zip(paths, names))
-
-    def __getitem__(self, path: str) -> Column:
-        return F.col(self._cols[path])
+    status_cols, branches, staged = [], [], []
+    for prefix, topic, fields, optional in stages:
+        names = {}
+        for i, (path, sql) in enumerate(_statuses("doc", fields)):
+            names[path] = f"{prefix}{i}"
+            status_cols.append(F.expr(f"CASE WHEN topic = {_q(topic)} THEN {sql} END").alias(names[path]))
+        staged += names.values()
+        branches.append(f"WHEN topic = {_q(topic)} THEN {_codes(names.__getitem__, fields, optional)}")
+    errors = ("CASE WHEN doc IS NULL THEN array('not_json') "
+              "WHEN NOT _is_object THEN array('not_object') "
+              + " ".join(branches) + " ELSE array('unknown_topic') END")
+    with_status = parsed.select("*", F.expr(_is_object("doc")).alias("_is_object"), *status_cols)
+    return (with_status.select("*", F.expr(errors).alias("errors"))
+            .withColumn("is_valid", F.size("errors") == 0)
+            .drop("_is_object", *staged))
 
 
 def validate_events(feed: DataFrame) -> DataFrame:
@@ -207,9 +187,9 @@ def validate_events(feed: DataFrame) -> DataFrame:
             .select("topic", "kafka_partition", "kafka_offset", "is_valid", "errors"))
 
 
-def decode_fields(doc: Column, fields) -> list[Column]:
-    """Typed wire fields of an event read from its VARIANT parse."""
-    return [_typed(_at(doc, name), dtype).alias(name) for name, dtype in fields]
+def decode_fields(doc: str, fields) -> list[Column]:
+    """Typed wire fields of an event read from the VARIANT column ``doc``."""
+    return [F.expr(_typed(_at(doc, name), dtype)).alias(name) for name, dtype in fields]
 
 
 def decode(parsed: DataFrame, topic: str) -> DataFrame:
@@ -221,7 +201,7 @@ def decode(parsed: DataFrame, topic: str) -> DataFrame:
     fields = schemas.ACTIVITY_FIELDS if topic == schemas.TOPIC_ACTIVITY else schemas.PURCHASE_FIELDS
     extra = [c for c in ("errors", "is_valid", "broker_ts") if c in parsed.columns]
     return (parsed.where(F.col("topic") == topic)
-            .select(*decode_fields(F.col("doc"), fields), "kafka_partition", "kafka_offset", *extra))
+            .select(*decode_fields("doc", fields), "kafka_partition", "kafka_offset", *extra))
 
 
 def dead_letters(validated: DataFrame) -> DataFrame:
@@ -245,8 +225,7 @@ def ingest_counts(validated: DataFrame) -> DataFrame:
 
 def drop_malformed(parsed: DataFrame) -> DataFrame:
     """Records of either topic whose decoded event carries an event_id (no other check)."""
-    doc = F.col("doc")
-    ident = [_typed(_at(doc, n), T.StringType()).alias(n) for n in ("event_id", "event_type", "user_id")]
+    ident = decode_fields("doc", [(n, T.StringType()) for n in ("event_id", "event_type", "user_id")])
     known = F.col("topic").isin(schemas.TOPIC_ACTIVITY, schemas.TOPIC_PURCHASES)
     return (parsed.where(known)
             .select("topic", "kafka_partition", "kafka_offset", *ident)

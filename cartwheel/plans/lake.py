@@ -8,9 +8,9 @@ Layout under a lake root::
     curated/daily_sales  curated/category_performance  curated/funnel_metrics   by date
     dead_letters                               rejected log records
 
-Writers sort each task's rows by the partition columns, so a task keeps one
-open file at a time, and never repartition by partition value (a hot hour or
-day would otherwise land in one task).
+Writers ask for a *rebalance* on the partition columns: adaptive execution
+then sends each partition value to few tasks (few files per folder) while
+splitting a hot hour or day across several tasks instead of one.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def path_of(root: str, rel: str) -> str:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by, mode: str = "append") -> None:
-    (df.sortWithinPartitions(*partition_by).write.mode(mode)
+    (df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by).write.mode(mode)
      .partitionBy(*partition_by).parquet(path))
 
 
