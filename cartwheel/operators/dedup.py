@@ -14,14 +14,19 @@ from pyspark.sql import functions as F
 POSITION = ("kafka_partition", "kafka_offset")
 
 
-def first_copy(df: DataFrame, key: str = "event_id", order=POSITION) -> DataFrame:
-    """One row per non-NULL ``key``: the copy with the smallest ``order`` tuple."""
+def first_copy(df: DataFrame, key: str = "event_id", order=POSITION, within=()) -> DataFrame:
+    """One row per non-NULL ``key``: the copy with the smallest ``order`` tuple.
+
+    ``within`` adds grouping columns that every copy shares (such as the
+    partition columns of the event's day); filters on them then reach the scan.
+    """
     columns = df.columns
-    others = [c for c in columns if c != key]
+    keys = [*within, key]
+    others = [c for c in columns if c not in keys]
     best = (df.where(F.col(key).isNotNull())
-            .groupBy(key)
+            .groupBy(*keys)
             .agg(F.min_by(F.struct(*others), F.struct(*order)).alias("_first")))
-    return best.select(*[F.col(key) if c == key else F.col(f"_first.{c}").alias(c) for c in columns])
+    return best.select(*[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in columns])
 
 
 def dedup_summary(activity: DataFrame, purchases: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ a day leaves the same stored state as running it once.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,70 +28,82 @@ _CONFORM = {"daily_sales": warehouse.conform_daily_sales,
             "funnel_metrics": warehouse.conform_funnel_metrics}
 
 
-def _profile(df: DataFrame, table: str, ids: list[str], day) -> DataFrame:
-    agg = df.agg(F.count(F.lit(1)).alias("total_rows"),
-                 F.count_if(F.col("event_id").isNull()).alias("null_ids"),
-                 F.count_distinct(*[F.col(c) for c in ids]).alias("_ids"))
-    return agg.select(F.lit(table).alias("table_name"), F.lit(day).cast("date").alias("date"),
-                      "total_rows", "null_ids",
-                      (F.col("total_rows") - F.col("_ids")
-                       - F.when(F.col("null_ids") > 0, 1).otherwise(0)).alias("duplicates"))
+_DAY = list(lake.PROCESSED_PARTITIONS)
 
 
-def day_summaries(activity: DataFrame, purchases: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
-    """The three curated summaries of already-deduplicated frames."""
-    return {"daily_sales": curated.daily_sales(purchases),
-            "category_performance": curated.category_performance(lines),
-            "funnel_metrics": curated.funnel_metrics(activity)}
+def _profile(df: DataFrame, table: str, ids: list[str]) -> DataFrame:
+    """total_rows, null_ids and duplicates per lake day (rows with a NULL id share one id)."""
+    agg = df.groupBy(*_DAY).agg(F.count(F.lit(1)).alias("total_rows"),
+                                F.count_if(F.col("event_id").isNull()).alias("null_ids"),
+                                F.count_distinct(*[F.col(c) for c in ids]).alias("_ids"))
+    return agg.select(*_DAY, F.lit(table).alias("table_name"),
+                      F.make_date(*_DAY).alias("date"), "total_rows", "null_ids",
+                      (F.col("total_rows") - F.col("_ids")
+                       - F.when(F.col("null_ids") > 0, 1).otherwise(0)).alias("duplicates"))
 
 
-def run_daily(spark: SparkSession, lake_root: str, day, warehouse_root: str | None = None,
-              log=print) -> DataFrame:
-    """Curate one processing date and replace it in the curated lake and the warehouse."""
-    day = dt.date.fromisoformat(str(day))
-    # Only the day's partition folders are listed and read; the day's rows are
-    # kept for the profile and the three summaries, then released.
-    inputs = [lake.read_processed_day(spark, lake_root, name, day).persist(StorageLevel.MEMORY_AND_DISK)
-              for name in ("user_activity", "purchases", "order_items")]
-    activity, purchases, lines = inputs
-
-    profile = (_profile(activity, "activity", ["event_id"], day)
-               .unionByName(_profile(purchases, "purchases", ["event_id"], day))
-               .unionByName(_profile(lines, "order_items", ["event_id", "line_no"], day))
-               .where(F.col("total_rows") > 0))
-    stored_profile = profile.collect()  # three small rows: the job's data-quality log
-    for row in stored_profile:
-        log(f"quality {row.table_name} {day}: rows={row.total_rows} null_ids={row.null_ids} "
-            f"duplicates={row.duplicates}")
-
-    summaries = day_summaries(dedup.first_copy(activity), dedup.first_copy(purchases),
-                              _dedup_lines(lines))
-    for name, df in summaries.items():
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        lake.replace_partition(df, lake.path_of(lake_root, lake.CURATED[name]), "date", day)
-        if warehouse_root:
+class DailyJob:
+    """The daily curation job over one lake.
+
+    Plans are built once over the whole processed tables, keyed by the lake's
+    year/month/day partition columns; a run for date D filters on those
+    columns, which Catalyst pushes through the aggregates into the scan, so
+    each run reads only D's partitions and the table listing is done once.
+    """
+
+    def __init__(self, spark: SparkSession, lake_root: str, warehouse_root: str | None = None,
+                 log=print):
+        self.spark, self.lake_root, self.warehouse_root, self.log = spark, lake_root, warehouse_root, log
+        activity, purchases, lines = (lake.read_processed(spark, lake_root, n)
+                                      for n in ("user_activity", "purchases", "order_items"))
+        self.profile = (_profile(activity, "activity", ["event_id"])
+                        .unionByName(_profile(purchases, "purchases", ["event_id"]))
+                        .unionByName(_profile(lines, "order_items", ["event_id", "line_no"])))
+        line_key = lines.where(F.col("event_id").isNotNull()).withColumn(
+            "_line_key", F.struct("event_id", "line_no"))
+        first_lines = dedup.first_copy(line_key, key="_line_key", within=_DAY).drop("_line_key")
+        self.summaries = {
+            "daily_sales": curated.daily_sales(dedup.first_copy(purchases, within=_DAY), _DAY),
+            "category_performance": curated.category_performance(first_lines, _DAY),
+            "funnel_metrics": curated.funnel_metrics(dedup.first_copy(activity, within=_DAY), _DAY)}
+
+    def run(self, day) -> DataFrame:
+        """Curate one processing date and replace it in the curated lake and the warehouse."""
+        day = dt.date.fromisoformat(str(day))
+        pick = lake.day_filter(day)
+        profile = self.profile.where(pick).drop(*_DAY)
+        rows = profile.collect()  # at most three rows: the job's data-quality log
+        for row in rows:
+            self.log(f"quality {row.table_name} {day}: rows={row.total_rows} "
+                     f"null_ids={row.null_ids} duplicates={row.duplicates}")
+        # The three summaries are independent: their jobs are submitted side by side.
+        with ThreadPoolExecutor(max_workers=len(self.summaries)) as pool:
+            for f in [pool.submit(self._replace, name, day, pick) for name in self.summaries]:
+                f.result()
+        return self.spark.createDataFrame(rows, profile.schema)
+
+    def _replace(self, name: str, day: dt.date, pick) -> None:
+        df = self.summaries[name].where(pick).drop(*_DAY).persist(StorageLevel.MEMORY_AND_DISK)
+        lake.replace_partition(df, lake.path_of(self.lake_root, lake.CURATED[name]), "date", day)
+        if self.warehouse_root:
             lake.replace_partition(_CONFORM[name](df),
-                                   lake.path_of(warehouse_root, WAREHOUSE[name]), "date", day)
-        df.unpersist()
-    for df in inputs:
+                                   lake.path_of(self.warehouse_root, WAREHOUSE[name]), "date", day)
         df.unpersist()
-    return spark.createDataFrame(stored_profile, profile.schema) if stored_profile else \
-        spark.createDataFrame([], profile.schema)
 
 
-def _dedup_lines(lines: DataFrame) -> DataFrame:
-    """One order line per (event_id, line_no): the copy at the smallest log position."""
-    keyed = lines.where(F.col("event_id").isNotNull()).withColumn(
-        "_line_key", F.struct("event_id", "line_no"))
-    return dedup.first_copy(keyed, key="_line_key").drop("_line_key")
+def run_daily(spark: SparkSession, lake_root: str, day, warehouse_root: str | None = None,
+              log=print) -> DataFrame:
+    """Curate one processing date; returns the day's quality profile."""
+    return DailyJob(spark, lake_root, warehouse_root, log).run(day)
 
 
 def backfill(spark: SparkSession, lake_root: str, start, end, warehouse_root: str | None = None,
              log=print) -> None:
     """Run the daily job for every date from ``start`` to ``end`` in date order."""
+    job = DailyJob(spark, lake_root, warehouse_root, log)
     day, last = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
     while day <= last:
-        run_daily(spark, lake_root, day, warehouse_root, log)
+        job.run(day)
         day += dt.timedelta(days=1)
 
 
