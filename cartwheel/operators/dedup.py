@@ -1,14 +1,16 @@
 """Deduplication of re-sent and re-landed events.
 
 The survivor of each ``event_id`` is the copy at the smallest log position
-(``kafka_partition``, then ``kafka_offset``). This is an aggregation, not a
-window: ``min_by`` is combined map-side, so a burst of copies never reaches a
-single task, and there is no global sort.
+(``kafka_partition``, then ``kafka_offset``). It is a ranking window filtered
+to the first row: Spark turns that into a group limit applied on both sides
+of the shuffle (map-side, each task forwards at most one copy per id), and
+unlike an aggregate over a struct of every column it lets Catalyst prune the
+columns the caller never reads.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 POSITION = ("kafka_partition", "kafka_offset")
@@ -17,16 +19,12 @@ POSITION = ("kafka_partition", "kafka_offset")
 def first_copy(df: DataFrame, key: str = "event_id", order=POSITION, within=()) -> DataFrame:
     """One row per non-NULL ``key``: the copy with the smallest ``order`` tuple.
 
-    ``within`` adds grouping columns that every copy shares (such as the
+    ``within`` adds partitioning columns that every copy shares (such as the
     partition columns of the event's day); filters on them then reach the scan.
     """
-    columns = df.columns
-    keys = [*within, key]
-    others = [c for c in columns if c not in keys]
-    best = (df.where(F.col(key).isNotNull())
-            .groupBy(*keys)
-            .agg(F.min_by(F.struct(*others), F.struct(*order)).alias("_first")))
-    return best.select(*[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in columns])
+    rank = F.row_number().over(Window.partitionBy(*within, key).orderBy(*order))
+    return (df.where(F.col(key).isNotNull())
+            .withColumn("_copy", rank).where(F.col("_copy") == 1).drop("_copy"))
 
 
 def dedup_summary(activity: DataFrame, purchases: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..functions import money, rules
 from ..functions.eventtime import in_month_of, since
 from ..operators import warehouse
+from ..session import checkpoint_root
 
 DEFAULT_AS_OF = "2026-11-30"
 
@@ -246,8 +247,11 @@ def top_customers(orders: DataFrame, activity: DataFrame, as_of=DEFAULT_AS_OF, d
                      F.avg("order_total").cast("double").alias("avg_order_value"),
                      F.min("order_date").alias("first_order_date"),
                      F.max("order_date").alias("last_order_date")))
+    checkpoint_root(orders.sparkSession)
+    # k rows, used twice (as the result and as the ids to describe): checkpointed so
+    # the spend ranking over all orders runs once.
     winners = (per_user.orderBy(c("total_spend").desc_nulls_last(), c("user_id").asc_nulls_first())
-               .limit(k))
+               .limit(k).checkpoint())
     ids = winners.select("user_id").where(c("user_id").isNotNull())
     described = warehouse.dim_user(activity.join(F.broadcast(ids), "user_id", "left_semi"))
     out = winners.join(F.broadcast(described.select("user_id", "user_segment", "country_code")),
