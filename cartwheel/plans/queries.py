@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import dedup, enrich, quality, validate, warehouse, windows
+from ..functions import eventtime, money
+from ..operators import dedup, enrich, lateness, quality, validate, warehouse, windows
 from ..session import scratch_path
 from ..sources import landed, schemas
 from . import catalog, daily, ingest, lake, publish, reports
@@ -358,3 +359,18 @@ def report_suite(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
         table = catalog.publish_result(result, catalog.REPORTS_DB, name, f"{out_root}/{name}")
         rows.append((name, spark.table(table).count()))
     return spark.createDataFrame(rows, "report string, rows bigint")
+
+
+# --- lateness audit ---------------------------------------------------------
+
+def late_arrivals(spark: SparkSession, root: str, delay_seconds: int = 300) -> DataFrame:
+    """Per topic and arrival day: records with an event time, and how many of them
+    arrive too late for a stream with a ``delay_seconds`` watermark."""
+    parsed = validate.parse(Landed(spark, root).feed)
+    text = F.expr("CASE WHEN schema_of_variant(variant_get(doc, '$.timestamp', 'variant')) = 'STRING' "
+                  "THEN try_variant_get(doc, '$.timestamp', 'string') END")
+    timed = parsed.select("topic", "broker_ts", eventtime.event_time(text).alias("event_ts"))
+    audited = lateness.on_time(timed.where(F.col("event_ts").isNotNull()), delay_seconds)
+    return (audited.groupBy("topic", F.to_date("broker_ts").alias("arrival_date"))
+            .agg(F.count(F.lit(1)).alias("records"), F.count_if(~F.col("on_time")).alias("late_records"))
+            .withColumn("late_pct", money.pct(F.col("late_records"), F.col("records"))))

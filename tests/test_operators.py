@@ -115,3 +115,16 @@ def test_worked_example_reports(spark):
     mom = reports.month_over_month(curated.daily_sales(ep), "2024-03-15").first()
     assert (mom.mtd_revenue, mom.mtd_orders, mom.prev_month_revenue, mom.mom_growth_pct) == \
         (1009.18, 2, None, None)
+
+
+def test_on_time_rule(spark):
+    from cartwheel.operators import lateness
+    t = dt.datetime
+    rows = [("a", t(2024, 1, 1, 0, 0, 1), t(2024, 1, 1, 10, 0)),
+            ("a", t(2024, 1, 1, 0, 0, 2), t(2024, 1, 1, 10, 10)),
+            ("a", t(2024, 1, 1, 0, 0, 3), t(2024, 1, 1, 10, 4)),
+            ("a", t(2024, 1, 1, 0, 1, 4), t(2024, 1, 1, 10, 6)),
+            ("b", t(2024, 1, 1, 0, 0, 3), t(2024, 1, 1, 9, 0))]
+    df = spark.createDataFrame(rows, "topic string, broker_ts timestamp, event_ts timestamp")
+    got = [r.on_time for r in lateness.on_time(df).orderBy("topic", "broker_ts").collect()]
+    assert got == [True, True, False, True, True]
