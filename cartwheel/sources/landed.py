@@ -45,7 +45,9 @@ def spread(df: DataFrame) -> DataFrame:
     through untouched; a small log stored in a single file would otherwise be
     parsed by a single task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep their splits
+        return df
+    return df.repartition(cores) if splits < cores else df
