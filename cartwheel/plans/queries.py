@@ -179,12 +179,12 @@ def _checked(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_activity(spark: SparkSession, root: str) -> DataFrame:
     parsed = validate.parse(Landed(spark, root).feed)
-    return validate.decode(parsed, schemas.TOPIC_ACTIVITY)
+    return validate.decode(parsed, schemas.TOPIC_ACTIVITY).drop("broker_ts")
 
 
 def decode_purchases(spark: SparkSession, root: str) -> DataFrame:
     parsed = validate.parse(Landed(spark, root).feed)
-    return validate.decode(parsed, schemas.TOPIC_PURCHASES)
+    return validate.decode(parsed, schemas.TOPIC_PURCHASES).drop("broker_ts")
 
 
 def validate_events(spark: SparkSession, root: str) -> DataFrame:
