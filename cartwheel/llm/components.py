@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.tables import stored
+from cartwheel.llm.tables import discard, stored
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -31,7 +31,9 @@ def components(links: DataFrame) -> DataFrame:
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     seen = None
     while True:
-        edges = stored(_small_star(_large_star(edges)).distinct(), "component-links")
+        before, edges = edges, stored(_small_star(_large_star(edges)).distinct(), "component-links")
+        if seen is not None:
+            discard(before)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == seen:
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))

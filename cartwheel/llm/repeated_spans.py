@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.tables import map_batches, slices, stored, table, texts_by_id
+from cartwheel.llm.tables import discard, map_batches, slices, stored, table, texts_by_id
 
 #: Bytes of a text that are ranked at once; the place of a string must fit into ``_PLACE_BITS``.
 SEGMENT = 1 << 20
@@ -130,16 +130,21 @@ def repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     runs = stored(_ranked_runs(docs, length), "ranked-runs")
     shared = runs.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank")
     open_runs = stored(runs.join(shared, "rank"), "shared-ranks")
-    stretches = open_runs.groupBy("rank", "stretch").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("one"))
-    stretches = stored(stretches, "stretches")
-    whole = (open_runs.join(stretches.where("n > 1").select("rank", "stretch"), ["rank", "stretch"])
-             .select("doc_id", "first", "last"))
+    discard(runs)
+    stretches = stored(open_runs.groupBy("rank", "stretch").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("one")), "stretches")
+    whole = stored(open_runs.join(stretches.where("n > 1").select("rank", "stretch"), ["rank", "stretch"])
+                   .select("doc_id", "first", "last"), "repeated-stretches")
+    discard(open_runs)
     edges = stretches.where("n = 1").select("rank").distinct()
-    single = stretches.join(edges, "rank").select("one.*")
+    single = stored(stretches.join(edges, "rank").select("one.*"), "edge-runs")
+    discard(stretches)
     strings = stored(_ranked_strings(docs, single, length), "ranked-strings")
+    discard(single)
     again = strings.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank")
-    return whole.unionByName(strings.join(again, "rank").select("doc_id", "first", F.col("first").alias("last")))
+    at_edges = stored(strings.join(again, "rank").select("doc_id", "first", F.col("first").alias("last")), "repeated-strings")
+    discard(strings)
+    return whole.unionByName(at_edges)
 
 
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
