@@ -70,22 +70,25 @@ class OrdinalModel:
         return 1 / (1 + np.exp(-np.clip(self.thresholds[None, :] - scores[:, None], -40, 40)))
 
 
-def fit(rows: list[tuple[list[int], list[float], int]], grades: int) -> OrdinalModel:
-    """Fit weights with follow-the-regularised-leader steps, which leave most of them at exactly zero."""
+def fit(buckets: pa.ListArray, values: pa.ListArray, known: np.ndarray, grades: int) -> OrdinalModel:
+    """Fit weights with follow-the-regularised-leader steps, which leave most of them at exactly zero.
+
+    ``buckets`` and ``values`` hold the features of each document, ``known`` its grade.
+    """
     rng = np.random.default_rng(7)
     pull, spread, weights = np.zeros(BUCKETS), np.zeros(BUCKETS), np.zeros(BUCKETS)
-    known = np.array([r[2] for r in rows])
+    ends = np.cumsum([0, *buckets.value_lengths().to_numpy()])
+    all_buckets, all_values = buckets.flatten().to_numpy(), values.flatten().to_numpy()
     share = np.clip([np.mean(known <= j) for j in range(grades - 1)], 0.01, 0.99)
     thresholds = np.maximum.accumulate(np.log(share / (1 - share)) + 1e-3 * np.arange(grades - 1))
     moved = np.full(grades - 1, 1.0)
     for _ in range(EPOCHS):
-        order = rng.permutation(len(rows))
-        for start in range(0, len(rows), BATCH):
-            batch = [rows[i] for i in order[start:start + BATCH]]
-            doc = np.repeat(np.arange(len(batch)), [len(r[0]) for r in batch])
-            bucket = np.fromiter((b for r in batch for b in r[0]), np.int64, len(doc))
-            value = np.fromiter((v for r in batch for v in r[1]), np.float64, len(doc))
-            grade = np.array([r[2] for r in batch])
+        order = rng.permutation(len(known))
+        for start in range(0, len(known), BATCH):
+            batch = order[start:start + BATCH]
+            own = np.concatenate([np.arange(ends[i], ends[i + 1]) for i in batch])
+            doc = np.repeat(np.arange(len(batch)), ends[batch + 1] - ends[batch])
+            bucket, value, grade = all_buckets[own], all_values[own], known[batch]
             score = np.bincount(doc, value * weights[bucket], len(batch))
             edge = np.hstack([np.zeros((len(batch), 1)), OrdinalModel(weights, thresholds).at_most(score),
                               np.ones((len(batch), 1))])
@@ -129,8 +132,10 @@ def train(docs: DataFrame, ratings: DataFrame, grades: int, sample_rows: int = S
 
     rated = texts_by_id(docs).join(F.broadcast(sample), "doc_id").select("text", "grade")
     found = map_batches(rated, extract, "buckets array<int>, shares array<float>, grade long").toArrow()
-    rows = list(zip(*(found.column(i).to_pylist() for i in range(3)), strict=True))
-    return fit(rows, grades) if rows else None
+    if not found.num_rows:
+        return None
+    buckets, values, known = (found.column(i).combine_chunks() for i in range(3))
+    return fit(buckets, values, known.to_numpy(), grades)
 
 
 def grade(docs: DataFrame, model: OrdinalModel | None, wanted: int, least: float = 0.5) -> DataFrame:
