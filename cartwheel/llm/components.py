@@ -28,12 +28,12 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` has columns ``a`` and ``b``; direction, repeats and links to itself don't matter.
     Ids without links are not in the result, nor is the smallest id of a component.
     """
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    # Stored first: links that were worked out twice might come out as two different forests.
+    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "links")
     seen = None
     while True:
         before, edges = edges, stored(_small_star(_large_star(edges)).distinct(), "component-links")
-        if seen is not None:
-            discard(before)
+        discard(before)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == seen:
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))

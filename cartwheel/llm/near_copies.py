@@ -60,6 +60,7 @@ def _families(signed: DataFrame) -> DataFrame:
 
 def _links_of_blocks(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     """A spanning forest of the links among the documents of two blocks."""
+    group = group.sort_values("doc_id")
     sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])

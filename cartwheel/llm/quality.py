@@ -19,6 +19,7 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,10 +129,11 @@ def train(docs: DataFrame, ratings: DataFrame, grades: int, sample_rows: int = S
             found = [features(text) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([f[0] for f in found], pa.list_(pa.int32())), pa.array([f[1] for f in found], pa.list_(pa.float32())),
-                 batch.column("grade")], names=["buckets", "shares", "grade"])
+                 batch.column("grade"), batch.column("doc_id")], names=["buckets", "shares", "grade", "doc_id"])
 
-    rated = texts_by_id(docs).join(F.broadcast(sample), "doc_id").select("text", "grade")
-    found = map_batches(rated, extract, "buckets array<int>, shares array<float>, grade long").toArrow()
+    rated = texts_by_id(docs).join(F.broadcast(sample), "doc_id").select("text", "grade", "doc_id")
+    found = map_batches(rated, extract, "buckets array<int>, shares array<float>, grade long, doc_id long").toArrow()
+    found = found.take(pc.sort_indices(found["doc_id"]))  # the same order each time gives the same model
     if not found.num_rows:
         return None
     buckets, values, known = (found.column(i).combine_chunks() for i in range(3))
