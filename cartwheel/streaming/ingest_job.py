@@ -273,8 +273,7 @@ class IngestJob:
 
     def drain(self, names=None) -> None:
         """Process everything currently available, hop 1 before hop 2."""
-        order = [n for n in ("raw_activity", "raw_purchases", "dead_letters", *ROW_SINKS[1::2],
-                             *WINDOW_SINKS) if n in self.queries]
+        order = [n for n in ("raw_activity", "raw_purchases", *ROW_SINKS, *WINDOW_SINKS) if n in self.queries]
         for n in dict.fromkeys(order):
             if names is None or n in names:
                 q = self.queries[n]
