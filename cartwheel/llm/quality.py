@@ -32,9 +32,8 @@ BUCKETS = 1 << 18
 #: Weight of a share (0 to 1) beside a word's presence (1).
 SHARE = 10.0
 #: Strength of the penalty that keeps weights of uninformative words at zero.
-SPARSITY = 2.0
-#: Passes over the sample, and more of them if it is small: so many steps at least.
-EPOCHS, BATCH, LEAST_STEPS = 6, 128, 400
+SPARSITY = 4.0
+EPOCHS, BATCH = 6, 128
 
 _UPPER, _LETTERS = re.compile(r"[^\W\d_]*[A-ZÀ-Þ]{2}[^\W\d_]*"), re.compile(r"[^\W_]+")
 
@@ -84,7 +83,7 @@ def fit(buckets: pa.ListArray, values: pa.ListArray, known: np.ndarray, grades:
     share = np.clip([np.mean(known <= j) for j in range(grades - 1)], 0.01, 0.99)
     thresholds = np.maximum.accumulate(np.log(share / (1 - share)) + 1e-3 * np.arange(grades - 1))
     moved = np.full(grades - 1, 1.0)
-    for _ in range(max(EPOCHS, LEAST_STEPS * BATCH // len(known))):
+    for _ in range(EPOCHS):
         order = rng.permutation(len(known))
         for start in range(0, len(known), BATCH):
             batch = order[start:start + BATCH]

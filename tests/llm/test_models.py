@@ -17,7 +17,7 @@ def sentence(rng: random.Random, sounds: list[str], n: int) -> str:
 
 def test_quality_grades_of_held_out_documents(spark):
     rng, rows = random.Random(3), []
-    for i in range(900):
+    for i in range(3600):
         text = sentence(rng, SOUNDS["aa"] + SOUNDS["bb"], 60)
         grade = i % 3
         if grade == 0:
@@ -25,13 +25,13 @@ def test_quality_grades_of_held_out_documents(spark):
         elif grade == 1:
             text = text.replace(" ", " nastyword ", 2)
         rows.append((i, text, grade))
-    docs = spark.createDataFrame([r[:2] for r in rows] + [(900, None), (901, "")], "doc_id long, text string")
-    known = spark.createDataFrame([(r[0], r[2]) for r in rows[:600]] + [(1, None), (2, 7)], "doc_id long, grade int")
+    docs = spark.createDataFrame([r[:2] for r in rows] + [(3600, None), (3601, "")], "doc_id long, text string")
+    known = spark.createDataFrame([(r[0], r[2]) for r in rows[:3000]] + [(1, None), (2, 7)], "doc_id long, grade int")
     graded = {r.doc_id: r for r in quality.grade(docs, quality.train(docs, known, grades=3), wanted=2).collect()}
-    assert np.mean([graded[i].kept == (g == 2) for i, _, g in rows[600:]]) > 0.95
-    assert len(graded) == 902 and all(0 <= r.expected_grade <= 2 for r in graded.values())
+    assert np.mean([graded[i].kept == (g == 2) for i, _, g in rows[3000:]]) > 0.95
+    assert len(graded) == 3602 and all(0 <= r.expected_grade <= 2 for r in graded.values())
     no_model = quality.grade(docs, quality.train(docs, known.limit(0), grades=3), wanted=2)
-    assert no_model.where("kept AND expected_grade IS NULL").count() == 902
+    assert no_model.where("kept AND expected_grade IS NULL").count() == 3602
 
 
 def test_language_of_pages(spark):
