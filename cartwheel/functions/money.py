@@ -47,5 +47,22 @@ def to_cents(c: Column, precision: int = 12) -> Column:
 
 def pct(numer: Column, denom: Column, digits: int = 2) -> Column:
     """numer x 100 / denom rounded; NULL when denom is NULL or 0."""
-    return round_half_up(F.try_divide(numer.cast("decimal(38,10)") * 100,
-                                      F.nullif(denom, F.lit(0)).cast("decimal(38,10)")), digits)
+    return ratio(numer, denom, digits, times=100)
+
+
+def ratio(numer: Column, denom: Column, digits: int, times: int = 1) -> Column:
+    """numer x times / denom, rounded half away from zero once, on the exact quotient.
+
+    A decimal division would round to its own scale first. Here the quotient is a whole number
+    of units of the last digit: (2 x numer + denom) div (2 x denom).
+    """
+    n, d = exact(numer), exact(denom)
+    doubled = F.abs(n) * F.lit(2 * times * 10 ** digits)
+    by = F.nullif(F.abs(d), F.lit(0).cast(EXACT))
+    units = F.call_function("div", doubled + by, by * F.lit(2))
+    return F.when(F.signum(n) * F.signum(d) < 0, -units).otherwise(units).cast("double") / F.lit(10 ** digits)
+
+
+def mean(c: Column, digits: int, times: int = 1, per: int = 1) -> Column:
+    """Average of amounts x times / per, rounded once; NULL without any."""
+    return ratio(sum_exact(c), F.count(c) * F.lit(per), digits, times)

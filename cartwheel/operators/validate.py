@@ -150,9 +150,18 @@ def _codes(col, fields, optional: tuple[str, ...]) -> str:
 
 
 def parse(feed: DataFrame) -> DataFrame:
-    """Add ``value_text`` (UTF-8 text of the value) and ``doc`` (its VARIANT parse or NULL)."""
-    text = F.col("value").cast("string")
-    return feed.withColumn("value_text", text).withColumn("doc", F.try_parse_json(text))
+    """Add ``value_text`` (UTF-8 text of the value) and ``doc`` (its VARIANT parse or NULL).
+
+    The parser ignores what follows the first JSON value. So the text is parsed as the first
+    element of an array whose second is a hash of the text: only a text that is one whole
+    JSON value leaves the hash in second place.
+    """
+    framed = ("try_parse_json(concat('[', value_text, ',', xxhash64(value_text), ']'))")
+    whole = "try_variant_get(_framed, '$[1]', 'bigint') = xxhash64(value_text)"
+    return (feed.withColumn("value_text", F.col("value").cast("string"))
+            .withColumn("_framed", F.expr(framed))
+            .withColumn("doc", F.expr(f"CASE WHEN {whole} THEN variant_get(_framed, '$[0]', 'variant') END"))
+            .drop("_framed"))
 
 
 def with_errors(parsed: DataFrame) -> DataFrame:

@@ -7,18 +7,20 @@ a best-selling product) are combined map-side and never pile up in one task.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import eventtime, money
 
 
 def _latest(ts: Column, event_id: Column, *more: Column) -> Column:
-    """Ranking of a describing row: rows lacking event time or id rank below all others."""
+    """Ranking of a describing row: rows lacking event time or id rank below all others.
+
+    Copies of one event can differ in content; the one first in the log wins.
+    """
     return F.struct((ts.isNotNull() & event_id.isNotNull()).alias("_ok"), ts.alias("_ts"),
-                    event_id.alias("_id"), *more)
+                    event_id.alias("_id"), *more, (-F.col("kafka_partition")).alias("_partition"),
+                    (-F.col("kafka_offset")).alias("_offset"))
 
 
 def dim_user(activity: DataFrame) -> DataFrame:
@@ -53,11 +55,14 @@ def dim_product(lines: DataFrame, loaded_at: Column | None = None) -> DataFrame:
                          loaded_at.alias("created_at"), loaded_at.alias("updated_at"))
 
 
-def dim_date(spark: SparkSession, start: str | dt.date, end: str | dt.date) -> DataFrame:
-    """Calendar rows from ``start`` to ``end`` inclusive; ISO weeks, Monday = 1."""
+def dim_date(dates: DataFrame) -> DataFrame:
+    """Calendar rows from the least to the greatest ``date``; ISO weeks, Monday = 1.
+
+    Without any date there are no rows.
+    """
     c = F.col
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(str(start)).cast("date"),
-                                                      F.lit(str(end)).cast("date"))).alias("d"))
+    days = (dates.agg(F.min("date").alias("_from"), F.max("date").alias("_to"))
+            .select(F.explode(F.sequence("_from", "_to")).alias("d")))
     return days.select(
         eventtime.date_key(c("d")).alias("date_key"), c("d").alias("full_date"),
         F.year("d").cast("smallint").alias("year"), F.quarter("d").cast("smallint").alias("quarter"),
@@ -101,16 +106,22 @@ FACT_ITEM_COLUMNS = ("item_surrogate_key", "event_id", "line_no", "order_id", "u
                      "payment_status", "country_code")
 
 
-def surrogate_key(*cols: Column) -> Column:
-    """Stable 64-bit key of a line: the same on every rebuild over the same input."""
-    return F.xxhash64(*cols)
+def surrogate_key(partition: Column, offset: Column, line_no: Column) -> Column:
+    """Key of an order line from its record's log position: unique, and the same on every rebuild.
+
+    It holds 11 bits of partition, 40 of offset and 12 of line; a value that doesn't fit is an error.
+    """
+    fits = (partition.between(0, (1 << 11) - 1) & offset.between(0, (1 << 40) - 1)
+            & line_no.between(0, (1 << 12) - 1))
+    key = partition.cast("bigint") * F.lit(1 << 52) + offset * F.lit(1 << 12) + line_no
+    return F.when(fits, key).otherwise(F.raise_error(F.lit("log position or line too large for a line key")).cast("bigint"))
 
 
 def fact_order_items(lines: DataFrame) -> DataFrame:
     """Deduplicated order lines with a surrogate key and decimal amounts."""
     c = F.col
     return lines.select(
-        surrogate_key(c("event_id"), c("line_no")).alias("item_surrogate_key"),
+        surrogate_key(c("kafka_partition"), c("kafka_offset"), c("line_no")).alias("item_surrogate_key"),
         "event_id", "line_no", "order_id", "user_id", c("date").alias("order_date"),
         eventtime.date_key(c("date")).alias("date_key"), "product_id", "sku", "category",
         "subcategory", "brand", money.to_cents(c("unit_price"), 10).alias("unit_price"),

@@ -68,6 +68,11 @@ class Landed:
     def lines_dedup(self) -> DataFrame:
         return enrich.explode_lines(self.purchases_dedup)
 
+    @cached_property
+    def event_dates(self) -> DataFrame:
+        """The dates of all events, repeats and NULL included."""
+        return self.activity.select("date").unionByName(self.purchases.select("date"))
+
     # curated summaries
     @cached_property
     def daily_sales(self) -> DataFrame:

@@ -15,7 +15,7 @@ from ..functions import eventtime, money
 from ..operators import dedup, enrich, lateness, quality, validate, warehouse, windows
 from ..session import scratch_path
 from ..sources import landed, schemas
-from . import catalog, daily, ingest, lake, publish, reports
+from . import catalog, daily, ingest, journeys, lake, publish, reports
 from .frames import Landed, dedup_order_lines
 
 AS_OF = reports.DEFAULT_AS_OF
@@ -159,6 +159,10 @@ def dim_product(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.dim_product(Landed(spark, root).lines_full)
 
 
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.dim_date(Landed(spark, root).event_dates)
+
+
 def fact_orders(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.fact_orders(Landed(spark, root).purchases_dedup)
 
@@ -171,6 +175,33 @@ def fact_user_activity(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.fact_user_activity(Landed(spark, root).activity_dedup)
 
 
+# --- visitors and buyers over time -------------------------------------------
+
+def session_journeys(spark: SparkSession, root: str) -> DataFrame:
+    t = Landed(spark, root)
+    return journeys.session_journeys(t.activity_dedup, warehouse.fact_orders(t.purchases_dedup))
+
+
+def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    t = Landed(spark, root)
+    return journeys.abandoned_carts(t.activity_dedup, t.lines_dedup, warehouse.dim_product(t.lines_full))
+
+
+def order_attribution(spark: SparkSession, root: str) -> DataFrame:
+    t = Landed(spark, root)
+    orders = t.purchases_dedup.select("event_id", "order_id", "user_id", "payment_status", F.col("event_ts").alias("order_ts"),
+                                      money.to_cents(F.col("order_total")).alias("order_total"))
+    return journeys.order_attribution(orders, t.activity_dedup)
+
+
+def product_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.product_pairs(Landed(spark, root).purchases_dedup)
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.cohort_retention(warehouse.fact_orders(Landed(spark, root).purchases_dedup))
+
+
 # --- raw event log ----------------------------------------------------------
 
 def _checked(spark: SparkSession, root: str) -> DataFrame:
@@ -320,7 +351,7 @@ def dim_product_upsert(spark: SparkSession, root: str) -> DataFrame:
 def warehouse_build_job(spark: SparkSession, root: str) -> DataFrame:
     t = Landed(spark, root)
     wh_root = scratch_path(spark, "warehouse")
-    tables = warehouse_tables(spark, t)
+    tables = warehouse_tables(t)
     rows = []
     for name, df in tables.items():
         path = lake.path_of(wh_root, f"star/{name}")
@@ -329,11 +360,11 @@ def warehouse_build_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
-def warehouse_tables(spark: SparkSession, t: Landed, start="2026-08-01", end="2026-11-30") -> dict:
+def warehouse_tables(t: Landed) -> dict:
     """The nine warehouse tables with their declared types."""
     return {"dim_product": warehouse.dim_product(t.lines_full),
             "dim_user": warehouse.dim_user(t.activity),
-            "dim_date": warehouse.dim_date(spark, start, end),
+            "dim_date": warehouse.dim_date(t.event_dates),
             "fact_orders": warehouse.fact_orders(t.purchases_dedup),
             "fact_order_items": warehouse.fact_order_items(t.lines_dedup),
             "fact_user_activity": warehouse.fact_user_activity(t.activity_dedup),

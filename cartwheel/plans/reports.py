@@ -46,7 +46,7 @@ def daily_revenue_trend(purchases: DataFrame, as_of=DEFAULT_AS_OF, days: int = 3
     return (rows.groupBy("date", "country_code", "payment_currency")
             .agg(F.count_distinct("order_id").alias("orders"),
                  r2(money.sum_exact(c("order_total"))).alias("gross_revenue"),
-                 r2(money.avg_exact(c("order_total"))).alias("avg_order_value"),
+                 money.mean(c("order_total"), 2).alias("avg_order_value"),
                  F.count_distinct("user_id").alias("unique_buyers"),
                  F.sum("item_count").cast("bigint").alias("units_sold"))
             .orderBy(c("date").desc(), c("gross_revenue").desc_nulls_last(),
@@ -60,8 +60,8 @@ def top_products(lines: DataFrame, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFram
     return (rows.groupBy(*keys)
             .agg(F.sum("quantity").cast("bigint").alias("total_units_sold"),
                  r2(money.sum_exact(c("item_revenue"))).alias("total_revenue"),
-                 r2(money.avg_exact(c("unit_price"))).alias("avg_unit_price"),
-                 r1(money.avg_exact(c("discount_pct")) * 100).alias("avg_discount_pct"))
+                 money.mean(c("unit_price"), 2).alias("avg_unit_price"),
+                 money.mean(c("discount_pct"), 1, times=100).alias("avg_discount_pct"))
             .orderBy(c("total_revenue").desc_nulls_last(), *[c(k_).asc_nulls_first() for k_ in keys])
             .limit(k))
 
@@ -157,7 +157,7 @@ def geo_revenue(purchases: DataFrame, as_of=DEFAULT_AS_OF, k: int = 50) -> DataF
             .agg(F.count_distinct("order_id").alias("orders"),
                  r2(money.sum_exact(c("order_total"))).alias("revenue"),
                  F.count_distinct("user_id").alias("buyers"),
-                 r2(money.avg_exact(c("order_total"))).alias("avg_order_value"))
+                 money.mean(c("order_total"), 2).alias("avg_order_value"))
             .orderBy(c("revenue").desc_nulls_last(), *[c(k_).asc_nulls_first() for k_ in keys])
             .limit(k))
 
@@ -169,7 +169,7 @@ def hourly_traffic(activity: DataFrame, as_of=DEFAULT_AS_OF, days: int = 2) -> D
             .agg(F.count("event_id").alias("events"),
                  F.count_distinct("session_id").alias("sessions"),
                  F.count_distinct("user_id").alias("users"),
-                 r2(money.avg_exact(c("session_duration_sec")) / 60).alias("avg_session_min"))
+                 money.mean(c("session_duration_sec"), 2, per=60).alias("avg_session_min"))
             .orderBy(c("date").desc(), c("hour").desc_nulls_last(), c("events").desc(),
                      c("event_type").asc_nulls_first()))
 
@@ -180,7 +180,7 @@ def coupon_effectiveness(purchases: DataFrame, as_of=DEFAULT_AS_OF, days: int =
     rows = _paid(purchases).where(since("date", as_of, days) & c("coupon_code").isNotNull())
     return (rows.groupBy("coupon_code")
             .agg(F.count_distinct("order_id").alias("orders_used"),
-                 r2(money.avg_exact(c("discount_amount"))).alias("avg_discount"),
+                 money.mean(c("discount_amount"), 2).alias("avg_discount"),
                  r1(F.avg("effective_discount_pct") * 100).alias("avg_discount_pct"),
                  r2(money.sum_exact(c("order_total"))).alias("total_revenue_after_discount"),
                  r2(money.sum_exact(c("subtotal"))).alias("total_pre_discount_revenue"))

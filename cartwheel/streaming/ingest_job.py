@@ -237,6 +237,8 @@ class IngestJob:
 
     def start_table_hop(self) -> None:
         """Hop 2: processed tables and windowed aggregates from the raw tables."""
+        if lake.exists(self.spark, self.control_path(schemas.TOPIC_ACTIVITY) + "/_SUCCESS"):
+            raise ValueError("this replay was finished: its windows are closed and would drop every further event")
         self._mkdirs(self.path("raw_activity"), self.path("raw_purchases"),
                      self.control_path(schemas.TOPIC_ACTIVITY),
                      self.control_path(schemas.TOPIC_PURCHASES))
@@ -264,6 +266,8 @@ class IngestJob:
         self.listen()
         self._mkdirs(self.path("raw_activity"), self.path("raw_purchases"))
         self.start_log_hop()
+        if self.available_now:  # the second hop ends with what the raw tables hold by then
+            self.drain()
         self.start_table_hop()
         return self
 

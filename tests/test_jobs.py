@@ -62,7 +62,8 @@ BATCH_QUERIES = [n for n in (
     "daily_revenue_trend", "top_products", "conversion_funnel", "revenue_by_device_channel",
     "customer_segments", "payment_methods", "geo_revenue", "hourly_traffic", "coupon_effectiveness",
     "ab_test_results", "revenue_growth", "month_over_month", "top_customers", "category_share",
-    "dim_user", "dim_product", "fact_orders", "fact_order_items", "fact_user_activity",
+    "dim_user", "dim_product", "dim_date", "session_journeys", "abandoned_carts",
+    "order_attribution", "product_pairs", "cohort_retention", "fact_orders", "fact_order_items", "fact_user_activity",
     "decode_activity", "decode_purchases", "validate_events", "dead_letters", "ingest_counts",
     "drop_malformed", "land_raw", "feed_batch_backfill", "event_publish_job", "warehouse_summaries",
     "warehouse_replace_day", "dim_product_upsert", "warehouse_build_job", "curated_replace_day",
