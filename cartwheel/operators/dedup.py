@@ -27,6 +27,18 @@ def first_copy(df: DataFrame, key: str = "event_id", order=POSITION, within=())
             .withColumn("_copy", rank).where(F.col("_copy") == 1).drop("_copy"))
 
 
+def mark_first_copy(df: DataFrame) -> DataFrame:
+    """Add ``first_copy``: whether the row is the one that ``first_copy()`` keeps.
+
+    Stored with the rows, it lets a job that reads one day know about copies on other days.
+    """
+    known = F.col("event_id").isNotNull()
+    # Rows without an id are apart from each other, so that they don't meet in one task.
+    apart = F.when(~known, F.struct(*POSITION))
+    rank = F.row_number().over(Window.partitionBy("event_id", apart).orderBy(*POSITION))
+    return df.withColumn("first_copy", known & (rank == 1))
+
+
 def dedup_summary(activity: DataFrame, purchases: DataFrame) -> DataFrame:
     """Survivors of both landed tables, tagged with their source."""
     cols = ["event_id", "event_type", "user_id", "timestamp", "kafka_partition", "kafka_offset"]

@@ -13,7 +13,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import curated, dedup, warehouse
@@ -59,6 +59,10 @@ class DailyJob:
         self.profile = (_profile(activity, "activity", ["event_id"])
                         .unionByName(_profile(purchases, "purchases", ["event_id"]))
                         .unionByName(_profile(lines, "order_items", ["event_id", "line_no"])))
+        # Where the lake marks the first copy among all days, the summaries equal those of the whole
+        # tables; where it doesn't, copies are found within the day.
+        activity, purchases, lines = (df.where(F.coalesce("first_copy", F.lit(True)))
+                                      for df in (activity, purchases, lines))
         line_key = lines.where(F.col("event_id").isNotNull()).withColumn(
             "_line_key", F.struct("event_id", "line_no"))
         first_lines = dedup.first_copy(line_key, key="_line_key", within=_DAY).drop("_line_key")
@@ -72,7 +76,9 @@ class DailyJob:
         day = dt.date.fromisoformat(str(day))
         pick = lake.day_filter(day)
         profile = self.profile.where(pick).drop(*_DAY)
-        rows = profile.collect()  # at most three rows: the job's data-quality log
+        found = {r.table_name: r for r in profile.collect()}  # at most three rows: the job's data-quality log
+        rows = [found.get(name) or Row(table_name=name, date=day, total_rows=0, null_ids=0, duplicates=0)
+                for name in ("activity", "purchases", "order_items")]
         for row in rows:
             self.log(f"quality {row.table_name} {day}: rows={row.total_rows} "
                      f"null_ids={row.null_ids} duplicates={row.duplicates}")

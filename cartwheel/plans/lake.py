@@ -95,6 +95,8 @@ def _derive_schema(spark: SparkSession, name: str):
         df, parts = enrich.enrich_purchases(empty_p), PROCESSED_PARTITIONS
     else:
         df, parts = order_items_table(enrich.enrich_purchases(empty_p)), ITEMS_PARTITIONS
+    # Absent, and so NULL, in tables that a stream wrote: it doesn't know the copies still to come.
+    df = df.withColumn("first_copy", F.lit(None).cast("boolean"))
     return df.select(*[c for c in df.columns if c not in parts], *parts).schema
 
 

@@ -263,7 +263,7 @@ PROCESSING_DATE = "2026-11-29"
 def _lake_with_processed(spark: SparkSession, root: str) -> str:
     t = Landed(spark, root)
     lake_root = scratch_path(spark, "lake")
-    lake.write_processed(t.activity, t.purchases, lake_root)
+    lake.write_processed(dedup.mark_first_copy(t.activity), dedup.mark_first_copy(t.purchases), lake_root)
     return lake_root
 
 

@@ -103,9 +103,8 @@ def revenue_by_device_channel(purchases: DataFrame, activity: DataFrame, as_of=D
     return (pairs.groupBy("device_type", "channel")
             .agg(F.count_distinct("order_id").alias("orders"),
                  r2(F.sum(total)).alias("revenue"),
-                 r2(F.try_divide(F.sum(total),
-                                 F.sum(F.when(c("order_total").isNotNull(), c("_n"))))).alias(
-                     "avg_order_value"))
+                 money.ratio(F.sum(total), F.sum(F.when(c("order_total").isNotNull(), c("_n"))), 2)
+                 .alias("avg_order_value"))
             .orderBy(c("revenue").desc_nulls_last(), c("device_type").asc_nulls_first(),
                      c("channel").asc_nulls_first()))
 
@@ -127,8 +126,8 @@ def customer_segments(purchases: DataFrame, users: DataFrame, as_of=DEFAULT_AS_O
     seg = per_buyer.join(users.select("user_id", "user_segment"), "user_id", "left")
     return (seg.groupBy("user_segment")
             .agg(F.count("user_id").alias("user_count"),
-                 r1(F.try_divide(F.sum("_coc_sum").cast("decimal(38,10)"), F.sum("_coc_n"))).alias("avg_orders"),
-                 r2(F.try_divide(F.sum("_ltv_sum"), F.sum("_ltv_n"))).alias("avg_ltv"),
+                 money.ratio(F.sum("_coc_sum"), F.sum("_coc_n"), 1).alias("avg_orders"),
+                 money.ratio(F.sum("_ltv_sum"), F.sum("_ltv_n"), 2).alias("avg_ltv"),
                  r2(F.sum("_rev")).alias("segment_revenue"))
             .orderBy(c("segment_revenue").desc_nulls_last(), c("user_segment").asc_nulls_first()))
 

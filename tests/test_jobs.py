@@ -8,11 +8,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators import windows
+from cartwheel.operators import dedup, enrich, windows
 from cartwheel.plans import daily, lake, queries
 from cartwheel.plans.frames import Landed
 
 from .conftest import data_root
+from .rows import activity_df, purchase_df
 
 
 def test_replace_partition_reruns_and_empty_day(spark, scratch):
@@ -43,6 +44,23 @@ def test_daily_job_is_idempotent_and_matches_summaries(spark, sf0001):
     assert {r.table_name for r in first} == {"activity", "purchases", "order_items"}
 
 
+def test_daily_job_knows_copies_on_other_days(spark, scratch):
+    # Made up: the order p1 is sent again with a time on the next day, and so is the page view a1.
+    later = "2025-06-03T10:00:00.000000+00:00"
+    early = "2025-06-02T10:00:00.000000+00:00"
+    a = enrich.enrich_activity(activity_df(spark, [{"timestamp": early}, {"timestamp": later, "kafka_offset": 9}]))
+    p = enrich.enrich_purchases(purchase_df(spark, [{"timestamp": early}, {"timestamp": later, "kafka_offset": 9}]))
+    lake.write_processed(dedup.mark_first_copy(a), dedup.mark_first_copy(p), scratch)
+    profile = {}
+    for day in ("2025-06-02", "2025-06-03", "2025-06-04"):
+        profile[day] = daily.run_daily(spark, scratch, day, log=lambda m: None).collect()
+    assert [r.total_rows for r in profile["2025-06-03"]] == [1, 1, 1]
+    assert [r.total_rows for r in profile["2025-06-04"]] == [0, 0, 0]
+    for name in lake.CURATED:
+        stored = spark.read.parquet(lake.path_of(scratch, lake.CURATED[name])).collect()
+        assert [str(r.date) for r in stored] == ["2025-06-02"]
+
+
 def test_approximate_counts_within_tolerance(spark, sf001):
     t = Landed(spark, sf001)
     keys = ["window_start", "event_type", "country_code", "device_type"]

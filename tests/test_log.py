@@ -105,3 +105,12 @@ def test_drop_malformed(spark):
                            ("user_activity", "nope")])
     kept = validate.drop_malformed(validate.parse(feed)).orderBy("kafka_offset").collect()
     assert [(r.topic, r.event_id) for r in kept] == [("user_activity", "a1"), ("purchases", "x")]
+
+
+def test_only_one_whole_json_value_is_parsed(spark):
+    # Made-up records: text after the first value, or brackets that would close an enclosing array.
+    bad = ['{} xyz', '{}{}', '{},{}', '{}] x', '{},1] x', '', '  ', '{"a": 1']
+    good = ['{}', ' {"a": [1, 2]} ', 'null', '[]', '7', '"text"']
+    df = spark.createDataFrame([(bytearray(t.encode()), t in good) for t in bad + good], "value binary, want boolean")
+    for r in validate.parse(df).selectExpr("value_text", "doc IS NOT NULL AS got", "want").collect():
+        assert r.got == r.want, r

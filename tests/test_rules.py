@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -76,3 +77,12 @@ def test_enriched_purchase_keeps_items_and_lifts_payment(spark):
     assert row.payment_status == "success" and row.payment_currency == "USD"
     assert row.order_size == "small" and len(row["items"]) == 1
     assert "payment" not in p.columns and "timestamp" not in p.columns
+
+
+def test_ratios_are_rounded_once(spark):
+    rows = [("123449.996", "10000", 12.34), ("12.345", "1", 12.35), ("-12.345", "1", -12.35), ("1", "3", 0.33),
+            ("1", "0", None), (None, "2", None), ("0", "7", 0.0)]
+    df = spark.createDataFrame([(a and Decimal(a), Decimal(b), w) for a, b, w in rows],
+                               "a decimal(20,7), b decimal(20,7), want double")
+    got = df.select(money.ratio(F.col("a"), F.col("b"), 2).alias("got"), "want").collect()
+    assert [r.got for r in got] == [r.want for r in got]
