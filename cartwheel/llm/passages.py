@@ -57,9 +57,10 @@ def _postings(docs: DataFrame) -> DataFrame:
         for batch in slices(batches):
             ids, bands = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                for place, paragraph in _long_ones(text):
-                    ids.append(doc_id * PLACES + place)
-                    bands.append(signer(shingler(paragraph)))
+                own = list(_long_ones(text))
+                if own:
+                    ids += [doc_id * PLACES + place for place, _ in own]
+                    bands.append(signer.of_texts([paragraph for _, paragraph in own], shingler).ravel())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(np.array(ids, np.int64), BANDS)),
                  pa.array(np.concatenate(bands) if bands else np.empty(0, np.int64))], names=["paragraph", "band"])

@@ -23,15 +23,18 @@ class Shingler:
         words = text.encode().lower().split()
         if not words:
             return np.empty(0, np.uint64)
+        return np.unique(self.rolled(words, min(self.words, len(words))))
+
+    def rolled(self, words: list[bytes], size: int) -> np.ndarray:
+        """The hash of each run of ``size`` words, in order."""
         hashes = np.fromiter(map(self.hashes.__getitem__, words), np.uint64, len(words))
-        size = min(self.words, len(words))
         n = len(words) - size + 1
         found = np.full(n, size, np.uint64)
         for i in range(size):
             found = found * _STEP + hashes[i:i + n]
         found ^= found >> _HALF
         found *= _MIX
-        return np.unique(found ^ (found >> _HALF))
+        return found ^ (found >> _HALF)
 
 
 class PieceCacheOfBytes(PieceCache):
@@ -54,8 +57,29 @@ class Signer:
         least = np.full(len(self.factors), np.iinfo(np.uint64).max, np.uint64)
         for start in range(0, len(shingles), 2048):
             np.minimum(least, (shingles[start:start + 2048, None] * self.factors).min(axis=0), out=least)
-        combined = np.arange(1, self.shape[0] + 1, dtype=np.uint64)
-        for minima in least.reshape(self.shape).T:
-            combined = (combined ^ (minima >> _HALF)) * _MIX
+        return self._combined(least[None])[0]
+
+    def _combined(self, least: np.ndarray) -> np.ndarray:
+        """Coordinates from minima; one row for each set."""
+        combined = np.tile(np.arange(1, self.shape[0] + 1, dtype=np.uint64), (len(least), 1))
+        for row in range(self.shape[1]):
+            combined = (combined ^ (least[:, row::self.shape[1]] >> _HALF)) * _MIX
             combined ^= combined >> _HALF
         return combined.view(np.int64)
+
+    def of_texts(self, texts: list[str], shingler: Shingler) -> np.ndarray:
+        """The same coordinates for many short texts, one row each, worked out together."""
+        words = [text.encode().lower().split() for text in texts]
+        counts = np.fromiter(map(len, words), np.int64, len(words))
+        out = np.empty((len(texts), self.shape[0]), np.int64)
+        long = counts >= shingler.words
+        for i in np.flatnonzero(~long):
+            out[i] = self(shingler(texts[i]))
+        if long.any():
+            shingles = shingler.rolled([w for own in words if len(own) >= shingler.words for w in own], shingler.words)
+            ends = counts[long].cumsum()
+            # Each text's shingles, then those that reach into the next text; the latter's minima are left out.
+            cuts = np.column_stack((ends - counts[long], ends - shingler.words + 1)).ravel()[:-1]
+            least = [np.minimum.reduceat(shingles * factor, cuts)[::2] for factor in self.factors]
+            out[long] = self._combined(np.column_stack(least))
+        return out

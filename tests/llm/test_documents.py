@@ -14,7 +14,8 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from cartwheel.llm import byte_pairs, exact_copies, near_copies, packing, passages, repeated_spans, token_counts
+from cartwheel.llm import (byte_pairs, exact_copies, near_copies, packing, passages, repeated_spans, shingles,
+                           token_counts)
 
 SCHEMA = "doc_id long, text string, keep_id string, length int, family string, tokens string"
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
@@ -163,3 +164,10 @@ def test_byte_pairs(docs, none, spark):
     for row in short.where("ids IS NOT NULL").collect():
         assert list(row.ids) == library.encode_ordinary(plain(TEXTS[row.doc_id]))
     assert byte_pairs.encode(none, ranks).count() == 0
+
+
+def test_signatures_of_many_texts_equal_those_of_each():
+    texts = [text or "" for text in TEXTS]
+    shingler, signer = shingles.Shingler(), shingles.Signer(3, 2)
+    together = signer.of_texts(texts, shingler)
+    assert [row.tolist() for row in together] == [signer(shingler(text)).tolist() for text in texts]
