@@ -22,8 +22,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each text."""
-    return only_ids(docs, exact_copies.copies(docs).where("kept"))
+    """Keep one document of each text, in one row. An id with several texts is an error: no row is its copy."""
+    kept = exact_copies.copies(docs).where("kept").groupBy("doc_id").agg(
+        F.min("text_sha256").alias("one"), F.max("text_sha256").alias("other"))
+    several = F.raise_error(F.concat(F.lit("several texts have the doc_id "), F.col("doc_id").cast("string")))
+    ids = kept.select(F.when(F.col("one") == F.col("other"), F.col("doc_id")).otherwise(several).alias("doc_id"))
+    return only_ids(docs, ids).dropDuplicates(["doc_id"])
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
