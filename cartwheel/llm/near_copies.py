@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,18 +26,26 @@ from cartwheel.llm.components import components
 from cartwheel.llm.shingles import Shingler, Signer
 from cartwheel.llm.tables import map_batches, slices, stored, table, texts_by_id, with_package
 
-#: At a similarity of 0.85, two documents agree in none of the coordinates once in 500,000 times.
-COORDINATES, ROWS = 28, 6
+#: Minima in each coordinate of a signature.
+ROWS = 6
+#: How often two documents of just the least similarity agree in none of the coordinates.
+MISSED = 1 / 500_000
 #: Documents of a family that are compared with each other in one task.
 BLOCK = 96
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def coordinates(percent: int) -> int:
+    """How many coordinates find all but ``MISSED`` of the pairs with a similarity of ``percent`` / 100."""
+    agree = (percent / 100) ** ROWS
+    return math.ceil(math.log(MISSED) / math.log1p(-agree)) if agree < 1 else 1
+
+
+def signatures(docs: DataFrame, percent: int) -> DataFrame:
     """doc_id, n_shingles, digest of the shingle set (null if empty) and signature."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, signer = Shingler(), Signer(COORDINATES, ROWS)
+        shingler, signer = Shingler(), Signer(coordinates(percent), ROWS)
         for batch in slices(batches):
             sets = [shingler(text) for text in batch.column(1).to_pylist()]
             digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
@@ -114,7 +123,7 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     links reach) and kept (whether that is the document itself).
     """
     docs = texts_by_id(docs)
-    signed = stored(signatures(docs), "signatures")
+    signed = stored(signatures(docs, percent), "signatures")
     classes = signed.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     heads = signed.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     families = stored(_families(heads), "families")

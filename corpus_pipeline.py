@@ -31,8 +31,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return only_ids(docs, near_copies.near_copies(docs).where("kept"))
+    """Keep one document of each group of near copies, those with a similarity of 0.8 or more."""
+    return only_ids(docs, near_copies.near_copies(docs, percent=80).where("kept"))
 
 
 def fresh_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

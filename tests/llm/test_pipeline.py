@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from cartwheel.llm import near_copies
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -27,3 +28,17 @@ def test_repeated_rows_are_packed_once(spark):
         return sorted((r.doc_id, r.start, r.length) for r in left.collect())
 
     assert packed(docs.unionByName(docs)) == packed(docs)
+
+
+def test_near_copies_from_a_similarity_of_80_percent(spark):
+    base = numbered(1, 104)
+    # 100 shingles each; the second text shares 90 of them: 90 / 110 is 0.82. The third shares 85: 85 / 115 is 0.74.
+    texts = [base, [*base[10:], *numbered(2, 10)], [*numbered(3, 15), *base[:89]]]
+    left = corpus_pipeline.dissimilar_documents(spark, table(spark, [" ".join(text) for text in texts]), "")
+    assert sorted(r.doc_id for r in left.collect()) == [0, 2]
+
+
+def test_lower_thresholds_take_more_coordinates():
+    assert near_copies.coordinates(85) == 28
+    for percent in (50, 80, 85, 99):
+        assert (1 - (percent / 100) ** near_copies.ROWS) ** near_copies.coordinates(percent) <= near_copies.MISSED
