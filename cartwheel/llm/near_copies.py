@@ -67,10 +67,8 @@ def _families(signed: DataFrame) -> DataFrame:
             .unionByName(found.select(F.col("component").alias("doc_id"), F.col("component").alias("family")).distinct()))
 
 
-def _links_of_blocks(group: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """A spanning forest of the links among the documents of two blocks."""
-    group = group.sort_values("doc_id")
-    sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
+def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """A spanning forest of the links among some shingle sets, as pairs of their places in the list."""
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     values, flat = np.unique(np.concatenate(sets), return_inverse=True)
@@ -86,6 +84,13 @@ def _links_of_blocks(group: pd.DataFrame, percent: int) -> pd.DataFrame:
             if root[i] != root[j]:
                 root[root == root[j]] = root[i]
                 links.append((i, j))
+    return links
+
+
+def _links_of_blocks(group: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """A spanning forest of the links among the documents of two blocks."""
+    group = group.sort_values("doc_id")
+    links = spanning_links([np.frombuffer(s, np.uint64) for s in group["shingles"]], percent)
     ids = group["doc_id"].to_numpy()
     return pd.DataFrame({"a": [ids[i] for i, _ in links], "b": [ids[j] for _, j in links]})
 

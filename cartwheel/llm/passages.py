@@ -1,18 +1,19 @@
 """Passages that repeat across documents: MinHash banding of paragraphs, checked exactly.
 
-A paragraph ends with its line, and in long lines at about every second sentence; which ones
-depends on the words before the end alone, so a passage is cut alike wherever it stands.
-
-Paragraphs are posted under each band of their MinHash signature. In a posting list all are
-compared with the first one, so the work is linear in the list, however long. Pairs whose
-shingle sets are similar enough are links; of what links connect, the first paragraph stays.
+A paragraph is a run of up to 24 words, whatever the lines. Where it ends depends on the words
+nearby alone, at the end of a sentence if there is one, so a passage is cut alike wherever it
+stands: one of 50 words or more always holds a whole paragraph.
+
+Paragraphs of equal shingles become one. The others are posted under each band of their MinHash
+signature, and all in a posting list are compared with each other, a long list block by block.
+Pairs whose shingle sets are similar enough are links; of what links connect, the first
+paragraph stays.
 """
 
 from __future__ import annotations
 
-import re
-import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,52 +21,121 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.components import components
-from cartwheel.llm.shingles import Shingler, Signer
-from cartwheel.llm.tables import map_batches, slices, stored, table, texts_by_id
-
-#: At the least similarity of 0.8, two paragraphs share one of the bands with probability 0.992; equal ones always do.
-BANDS, ROWS = 3, 1
-#: Shorter paragraphs are never repeats: common phrases are nobody's copy.
+from cartwheel.llm.near_copies import spanning_links
+from cartwheel.llm.shingles import WORDS, Signer, over_slices, rolled
+from cartwheel.llm.tables import discard, map_batches, slices, stored, table, texts_by_id
+
+#: At the least similarity of 0.8, two paragraphs share one of the bands with probability 0.998; equal ones always do.
+BANDS, ROWS = 6, 2
+BAND_NAMES = [f"band{i}" for i in range(BANDS)]
+#: A shorter paragraph is compared together with words beside it: common phrases are nobody's copy.
 LEAST_WORDS = 8
+#: Among so many words in a row there is always a start of a paragraph.
+MOST_WORDS = 24
+#: Longer words, in bytes, are cut into pieces of up to ``MOST_CHARS`` characters: some scripts have no spaces.
+LONG_WORD, MOST_CHARS = 40, 8
 #: A paragraph's id is its document's times this, plus its place there.
 PLACES = 1 << 24
-
-_END = re.compile(r"\n+|(?<=[.!?]) +")
+#: Paragraphs of a posting list that are compared with each other at once.
+BLOCK = 96
+
+_SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+_STOP = np.isin(np.arange(256), list(b".!?"))
+_MIX = np.uint64(0xFF51AFD7ED558CCD)
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
+
+def _least_of_windows(keys: np.ndarray, width: int) -> np.ndarray:
+    """Places of the least key, the last one of equals, of each ``width`` keys in a row."""
+    if len(keys) < width:
+        return np.empty(0, np.int64)
+    low = np.uint64(PLACES - 1)
+    least, size = (keys & ~low) | (low - np.arange(len(keys), dtype=np.uint64) % np.uint64(PLACES)), 1
+    while size < width:
+        step = min(size, width - size)
+        least = np.minimum(least[:-step], least[step:])
+        size += step
+    places = (low - (least & low)).astype(np.int64)
+    return places[np.append(True, places[1:] != places[:-1])]
+
+
+def _pieces(word: bytes) -> np.ndarray:
+    """Where the pieces of a long word start, besides the first."""
+    chars = np.frombuffer(word.decode().encode("utf-32-le"), np.uint32).astype(np.uint64)
+    keys = (chars[:-1] * np.uint64(0x9E3779B97F4A7C15) + chars[1:]) * _MIX
+    starts = np.flatnonzero((np.frombuffer(word, np.uint8) & 0xC0) != 0x80)
+    return starts[1 + _least_of_windows(keys ^ (keys >> np.uint64(33)), MOST_CHARS)]
+
+
+def _hashes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word, taken eight bytes at a time."""
+    eights = np.ndarray(len(text), "<u8", text + bytes(8), strides=(1,))
+    sizes, at = ends - starts, 0
+    found = sizes.astype(np.uint64)
+    while len(left := np.flatnonzero(sizes > at)):
+        mixed = (found[left] ^ (eights[starts[left] + at] & _FIRST_BYTES[np.minimum(sizes[left] - at, 8)])) * _MIX
+        found[left] = mixed ^ (mixed >> np.uint64(32))
+        at += 8
+    return found
+
+
+def _cut(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of a text's words, the first word of each paragraph, and the byte where each paragraph starts."""
+    data = np.frombuffer(text, np.uint8)
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], _SPACE[data], [True]])))
+    starts, ends = edges[::2], edges[1::2]
+    long = np.flatnonzero(ends - starts > LONG_WORD)
+    if len(long):
+        more = np.concatenate([starts[i] + _pieces(text[starts[i]:ends[i]]) for i in long])
+        starts, ends = np.sort(np.append(starts, more)), np.sort(np.append(ends, more))
+    hashes = _hashes(text.lower(), starts, ends)
+    none = np.zeros(min(1, len(text)), np.int64)
+    if len(hashes) <= MOST_WORDS:
+        return hashes, none, none
+    inside = (~_STOP[data[ends[:-1] - 1]]).astype(np.uint64) << np.uint64(63)
+    firsts = 1 + _least_of_windows((rolled(hashes, 2) >> np.uint64(1)) | inside, MOST_WORDS)
+    return hashes, np.append(0, firsts), np.append(0, starts[firsts])
 
 
 def paragraphs(text: str) -> list[tuple[int, int]]:
     """Start and end of each paragraph; together they cover the text."""
-    cuts = [0]
-    for found in _END.finditer(text):
-        if text[found.start()] == "\n" or zlib.crc32(text[max(0, found.start() - 12):found.start()][-8:].encode()) & 1:
-            cuts.append(found.end())
-    if cuts[-1] < len(text):
-        cuts.append(len(text))
-    return list(zip(cuts, cuts[1:]))
-
-
-def _long_ones(text: str) -> Iterator[tuple[int, str]]:
-    for place, (start, end) in enumerate(paragraphs(text)):
-        if text.count(" ", start, end) >= LEAST_WORDS - 1:
-            yield place, text[start:end]
-
-
-def _postings(docs: DataFrame) -> DataFrame:
-    """paragraph and band, one row for each band of each paragraph."""
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, signer = Shingler(), Signer(BANDS, ROWS)
+    data = text.encode()
+    cuts = _cut(data)[2]
+    if len(data) > len(text):
+        cuts = np.append(0, np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80))[cuts]
+    cuts = cuts.tolist()
+    return list(zip(cuts, [*cuts[1:], len(text)]))
+
+
+def _shingled(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """The shingles of a text, and for each paragraph where its own start and end; None if the text is too short."""
+    hashes, firsts, _ = _cut(text.encode())
+    if len(hashes) < LEAST_WORDS:
+        return None
+    ends = np.minimum(np.maximum(np.append(firsts[1:], len(hashes)), firsts + LEAST_WORDS), len(hashes))
+    return rolled(hashes, WORDS), np.minimum(firsts, ends - LEAST_WORDS), ends - WORDS + 1
+
+
+def _signed(docs: DataFrame) -> DataFrame:
+    """Each paragraph with a digest of its shingles in two halves, and its bands."""
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signer = Signer(BANDS, ROWS)
         for batch in slices(batches):
-            ids, bands = [], []
+            ids, ones, others = ([np.empty(0, np.int64)] for _ in range(3))
+            bands = [np.empty((0, BANDS), np.int32)]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                own = list(_long_ones(text))
-                if own:
-                    ids += [doc_id * PLACES + place for place, _ in own]
-                    bands.append(signer.of_texts([paragraph for _, paragraph in own], shingler).ravel())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(np.array(ids, np.int64), BANDS)),
-                 pa.array(np.concatenate(bands) if bands else np.empty(0, np.int64))], names=["paragraph", "band"])
+                if found := _shingled(text):
+                    shingles, starts, ends = found
+                    ids.append(doc_id * PLACES + np.arange(len(starts)))
+                    ones.append(over_slices(np.add, shingles, starts, ends).view(np.int64))
+                    mixed = (shingles ^ (shingles >> np.uint64(29))) * _MIX
+                    others.append(over_slices(np.add, mixed ^ (mixed >> np.uint64(32)), starts, ends).view(np.int64))
+                    bands.append(signer.of_slices(shingles, starts, ends).astype(np.int32))
+            columns = [np.concatenate(part) for part in (ids, ones, others)]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in (*columns, *np.concatenate(bands).T.copy())],
+                                             names=["paragraph", "one", "other", *BAND_NAMES])
 
-    return map_batches(docs, post, "paragraph long, band long")
+    return map_batches(docs, sign, ", ".join(["paragraph long, one long, other long", *[f"{band} int" for band in BAND_NAMES]]))
 
 
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -74,12 +144,11 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
               .agg(F.collect_set(F.expr(f"CAST(paragraph % {PLACES} AS int)")).alias("places")))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
         for batch in slices(batches):
             rows = []
             for doc_id, text, own in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                own = set(own)
-                rows += [(doc_id * PLACES + place, shingler(p).tobytes()) for place, p in _long_ones(text) if place in own]
+                shingles, starts, ends = _shingled(text)
+                rows += [(doc_id * PLACES + i, np.unique(shingles[starts[i]:ends[i]]).tobytes()) for i in own]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()),
                                               pa.array([r[1] for r in rows], pa.binary())], names=["paragraph", "shingles"])
 
@@ -87,34 +156,53 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                        "paragraph long, shingles binary")
 
 
-def _similar(pairs: DataFrame, percent: int) -> DataFrame:
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            same = []
-            for one, other in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                if one == other:
-                    same.append(True)
-                    continue
-                x, y = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                same.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(same, pa.bool_()))
+def _lists(postings: DataFrame) -> DataFrame:
+    """The postings that share their band with others, and in how many blocks their list is compared."""
+    sizes = postings.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    return postings.join(sizes.select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "band")
 
-    return map_batches(pairs, check, "a long, b long")
+
+def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links among the members of each posting list, enough to connect their components: a, b."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            links = []
+            for group in batch.column(0).to_pylist():
+                own = [np.frombuffer(member["shingles"], np.uint64) for member in group]
+                if len(own) == 2:
+                    shared = len(set(own[0].tolist()).intersection(own[1].tolist()))
+                    found = [(0, 1)] if 100 * shared >= percent * (len(own[0]) + len(own[1]) - shared) else []
+                else:
+                    found = spanning_links(own, percent)
+                links += [(group[i]["paragraph"], group[j]["paragraph"]) for i, j in found]
+            yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)],
+                                             names=["a", "b"])
+
+    own = F.pmod(F.xxhash64("paragraph"), F.col("blocks")).cast("int")
+    groups = (members.join(sets, "paragraph").withColumn("own", own)
+              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .groupBy("band", F.least("own", "with").alias("first"), F.greatest("own", "with").alias("second"))
+              .agg(F.collect_list(F.struct("paragraph", "shingles")).alias("group")))
+    return map_batches(groups.select("group"), compare, "a long, b long")
 
 
 def repeated_paragraphs(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Paragraphs that repeat an earlier one, in the order of document and place: doc_id, place."""
-    postings = stored(_postings(docs), "paragraph-postings")
-    heads = postings.groupBy("band").agg(F.min("paragraph").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = stored(postings.join(heads, "band").where("paragraph <> head").select("paragraph", "head").distinct(),
-                   "paragraph-pairs")
-    sets = stored(_sets(docs, pairs.select("paragraph").unionByName(pairs.select(F.col("head").alias("paragraph")))),
-                  "paragraph-sets")
-    both = (pairs.join(sets, "paragraph")
-            .join(sets.select(F.col("paragraph").alias("head"), F.col("shingles").alias("head_shingles")), "head"))
-    links = _similar(both.select("paragraph", "head", "shingles", "head_shingles"), percent)
-    return components(links).selectExpr(f"id DIV {PLACES} AS doc_id", f"CAST(id % {PLACES} AS int) AS place")
+    signed = stored(_signed(docs), "signed-paragraphs")
+    classes = stored(signed.groupBy("one", "other").agg(F.min("paragraph").alias("head"), F.count("*").alias("n"),
+                                                        *[F.first(band).alias(band) for band in BAND_NAMES]), "paragraph-classes")
+    equal = stored(signed.join(classes.where("n > 1").select("one", "other", "head"), ["one", "other"])
+                   .where("paragraph <> head").select(F.col("paragraph").alias("a"), F.col("head").alias("b")), "equal-paragraphs")
+    discard(signed)
+    # One band after the other, so that the disk holds the shuffled postings of one band only.
+    lists = [stored(_lists(classes.select(F.col("head").alias("paragraph"), F.col(band).alias("band"))), "paragraph-lists")
+             for band in BAND_NAMES]
+    discard(classes)
+    sets = stored(_sets(docs, reduce(DataFrame.unionByName, lists)), "paragraph-sets")
+    links = [stored(_links(members, sets, percent), "similar-paragraphs") for members in lists]
+    discard(sets, *lists)
+    return (components(reduce(DataFrame.unionByName, links, equal))
+            .selectExpr(f"id DIV {PLACES} AS doc_id", f"CAST(id % {PLACES} AS int) AS place"))
 
 
 def without_repeated_paragraphs(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -146,5 +234,5 @@ def without_repeated_paragraphs(docs: DataFrame, percent: int = 80) -> DataFrame
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the paragraphs that an earlier document or line already has."""
+    """All documents without the paragraphs that an earlier document or place already has."""
     return without_repeated_paragraphs(table(spark, folder, "documents"))

@@ -27,14 +27,18 @@ class Shingler:
 
     def rolled(self, words: list[bytes], size: int) -> np.ndarray:
         """The hash of each run of ``size`` words, in order."""
-        hashes = np.fromiter(map(self.hashes.__getitem__, words), np.uint64, len(words))
-        n = len(words) - size + 1
-        found = np.full(n, size, np.uint64)
-        for i in range(size):
-            found = found * _STEP + hashes[i:i + n]
-        found ^= found >> _HALF
-        found *= _MIX
-        return found ^ (found >> _HALF)
+        return rolled(np.fromiter(map(self.hashes.__getitem__, words), np.uint64, len(words)), size)
+
+
+def rolled(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The hash of each run of ``size`` words, in order, from the hashes of the words."""
+    n = len(hashes) - size + 1
+    found = np.full(n, size, np.uint64)
+    for i in range(size):
+        found = found * _STEP + hashes[i:i + n]
+    found ^= found >> _HALF
+    found *= _MIX
+    return found ^ (found >> _HALF)
 
 
 class PieceCacheOfBytes(PieceCache):
@@ -78,8 +82,16 @@ class Signer:
         if long.any():
             shingles = shingler.rolled([w for own in words if len(own) >= shingler.words for w in own], shingler.words)
             ends = counts[long].cumsum()
-            # Each text's shingles, then those that reach into the next text; the latter's minima are left out.
-            cuts = np.column_stack((ends - counts[long], ends - shingler.words + 1)).ravel()[:-1]
-            least = [np.minimum.reduceat(shingles * factor, cuts)[::2] for factor in self.factors]
-            out[long] = self._combined(np.column_stack(least))
+            out[long] = self.of_slices(shingles, ends - counts[long], ends - shingler.words + 1)
         return out
+
+    def of_slices(self, shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The same coordinates for slices of an array, one row each; slices may overlap, but none is empty."""
+        return self._combined(np.column_stack([over_slices(np.minimum, shingles * factor, starts, ends)
+                                               for factor in self.factors]))
+
+
+def over_slices(function: np.ufunc, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``function`` reduced over each slice of ``values``."""
+    # Every other range lies between two slices and is left out; the added value lets the last slice end with the array.
+    return function.reduceat(np.append(values, values[:1]), np.column_stack((starts, ends)).ravel())[::2]

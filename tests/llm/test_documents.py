@@ -115,6 +115,31 @@ def test_repeated_passages(spark, none):
     assert passages.without_repeated_paragraphs(none).count() == 0
 
 
+def test_repeated_passages_in_any_layout(spark):
+    passage = words(30, 60)
+    layouts = {
+        "short lines": lambda own: "\n".join(" ".join(own[i:i + 6]) for i in range(0, len(own), 6)),
+        "one long line": " ".join,
+        "no spaces": "".join,
+    }
+    for name, layout in layouts.items():
+        texts = [layout(words(seed, 90 + seed) + passage + words(seed + 9, 90)) for seed in (40, 41)]
+        table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        left = {r.doc_id: r.text for r in passages.without_repeated_paragraphs(table).collect()}
+        assert left[0] == texts[0], name
+        assert len(texts[1]) - len(layout(passage)) <= len(left[1]) < len(texts[1]) - 40, name
+
+
+def test_repeats_behind_unrelated_first_paragraphs(spark):
+    # Each of the first documents shares one shingle with the last two, and stands before them in its posting lists.
+    own = words(60, 20)
+    texts = [" ".join(words(70 + i, 8) + own[i:i + 5] + words(90 + i, 8)) for i in range(16)]
+    changed = " ".join([*own, "more"])
+    table = spark.createDataFrame(list(enumerate([*texts, " ".join(own), " ".join(own), changed])), "doc_id long, text string")
+    left = [r.text for r in passages.without_repeated_paragraphs(table).orderBy("doc_id").collect()]
+    assert left == [*texts, " ".join(own), "", ""]
+
+
 def test_paragraphs_cover_the_text():
     for text in map(plain, TEXTS):
         assert "".join(text[s:e] for s, e in passages.paragraphs(text)) == text
