@@ -1,12 +1,12 @@
-"""Repeated byte strings across a corpus, by distributed prefix doubling over sampled positions.
+"""Repeated byte strings across a corpus, by rolling hashes at sampled positions.
 
-Suffixes are told apart by ranks: two places have the same rank if the strings that start
-there are equal so far. Doubling pairs a rank with the rank one offset further on, so each
-round looks twice as far, and a place whose rank is unique needs no further round. Two
-things keep this small enough for a corpus:
+Two places have the same rank if the strings of one length that start there are equal. Ranks
+are hashes from running sums, which give the rank at any length at once, so no rounds of
+pairing shorter ranks are needed, each of which would shuffle every position. Two things keep
+this small enough for a corpus:
 
-- Ranks are hashes of the string, so a task computes the early rounds (up to half the
-  threshold) by itself, and Spark starts to group at half the threshold.
+- Spark groups places by their rank at half the threshold first, and only those that are not
+  alone there at full length.
 - Of every threshold-long string only one place is ranked: the one whose half-length hash is
   smallest. Equal strings choose the same place, so none is missed, and about one place in
   fifty remains.
