@@ -21,11 +21,9 @@ from cartwheel.llm.tables import discard, stored, table
 
 #: Nodes that have one parent.
 RUN = 3
-#: The upper side of a join is given to all tasks if it takes at most so many bytes.
-BROADCAST_BYTES = 8 << 20
-#: Bytes of a node, and of each level of its segment, at most.
-NODE_BYTES, LEVEL_BYTES = 100, 130
-#: Copies of an upper side that is too large for that, so that the rows below one node go to several tasks.
+#: So few upper nodes, each with many rows below it, are given to all tasks: under 2 kB each, so at most 8 MB.
+FEW_NODES = 1 << 12
+#: Copies of each source's proof where there are more sources than that, so that the rows of one go to several tasks.
 SPREAD = 16
 
 NO_STEPS = "CAST(array() AS array<struct<left:binary,right:binary>>)"
@@ -61,12 +59,12 @@ def _numbered(rows: DataFrame) -> DataFrame:
             .select("part", (F.col("at") + F.col("shift")).alias("place"), "n", F.col("leaf").alias("digest"), "row"))
 
 
-def _joined(lower: DataFrame, upper: DataFrame, on: Column, upper_bytes: int) -> DataFrame:
-    """A left join that no single node can hold up: a small upper side goes to all tasks, a large one is dealt in copies."""
-    if upper_bytes <= BROADCAST_BYTES:
+def _joined(lower: DataFrame, upper: DataFrame, on: Column, copies: int = 1) -> DataFrame:
+    """A left join with the nodes above, in which no single node holds up a task."""
+    if upper.count() <= FEW_NODES:
         return lower.join(F.broadcast(upper), on, "left")
-    return (lower.withColumn("salt", F.pmod(F.xxhash64("place"), F.lit(SPREAD)).cast("int"))
-            .join(upper.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))), on & F.expr("salt = copy"), "left")
+    return (lower.withColumn("salt", F.pmod(F.xxhash64("place"), F.lit(copies)).cast("int"))
+            .join(upper.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))), on & F.expr("salt = copy"), "left")
             .drop("salt", "copy"))
 
 
@@ -108,14 +106,15 @@ def _proofs(nodes: DataFrame, height: int) -> DataFrame:
     """Join the nodes with the ancestors they have reached until every leaf has its steps to its part's root: part, row, steps."""
     nodes, distance = stored(nodes, "segments"), 1
     while distance < height:
-        # After this round only levels at multiples of twice the distance are reached again.
+        # After this round only levels at multiples of twice the distance are reached again. Where there are more than
+        # a few nodes above, each has at most a small share of all rows below it.
         upper = nodes.where(F.col("level") % (2 * distance) == distance).select(
             F.col("level").alias("of_level"), F.col("part").alias("of_part"), F.col("place").alias("of_place"),
             F.col("steps").alias("further"))
         ancestor = (F.col("part").eqNullSafe(F.col("of_part")) & (F.col("of_level") == F.col("level") + distance)
                     & (F.col("of_place") == F.expr(f"place DIV {RUN ** distance}")))
         lower = nodes.where(F.col("level") % (2 * distance) == 0)
-        reached = stored(_joined(lower, upper, ancestor, upper.count() * (NODE_BYTES + distance * LEVEL_BYTES)).select(
+        reached = stored(_joined(lower, upper, ancestor).select(
             "level", "part", "place", "row", F.concat("steps", F.coalesce("further", F.expr(NO_STEPS))).alias("steps")), "segments")
         discard(nodes)
         nodes, distance = reached, 2 * distance
@@ -145,7 +144,7 @@ def manifest(leaves: DataFrame) -> DataFrame:
     top = root.first()
     above = stored(_proofs(nodes, height).select(F.col("row.part").alias("of_part"), F.col("row.digest").alias("subroot"),
                                                  F.col("steps").alias("further")), "source-proofs")
-    joined = _joined(proven, above, F.col("part").eqNullSafe(F.col("of_part")), above.count() * (NODE_BYTES + height * LEVEL_BYTES))
+    joined = _joined(proven, above, F.col("part").eqNullSafe(F.col("of_part")), SPREAD)
     carried = [F.col("row")[name].alias(name) for name in leaves.columns if name not in ("subroot", "root", "path")]
     return joined.select(*carried, "subroot", F.lit(top and top.digest).cast("binary").alias("root"),
                          F.concat("steps", "further").alias("path"))

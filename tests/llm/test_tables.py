@@ -56,9 +56,9 @@ def tree(nodes: list[str]) -> tuple[str, list[list[str]]]:
     return nodes[0], beside
 
 
-@pytest.mark.parametrize("broadcast_bytes", [manifest.BROADCAST_BYTES, 0])
-def test_manifest(docs, none, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(manifest, "BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("few", [manifest.FEW_NODES, 0])
+def test_manifest(docs, none, monkeypatch, few):
+    monkeypatch.setattr(manifest, "FEW_NODES", few)
     by_source = defaultdict(list)
     for row in rows_of_documents():
         by_source[row[1]].append(((row[0] is not None, row[0]), leaf(row[:5])))
