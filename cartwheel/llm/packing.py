@@ -19,16 +19,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from cartwheel.llm.pieces import TextEncoder
 from cartwheel.llm.tables import map_batches, slices, stored, table, texts_by_id
+from cartwheel.llm.vocabulary import encoder
 
-#: Pieces shorter than capacity / MAX_CLASS share one class.
-MAX_CLASS = 64
+#: Pieces shorter than capacity / WHOLE_CLASS are never cut.
+WHOLE_CLASS = 64
 #: A piece stays whole if its class leaves at most this share of its place empty; otherwise it is cut.
 TOLERANCE = 1 / 64
-#: So many neighbouring tasks pack their leftovers together: under MAX_CLASS ** 2 / 2 pieces from each.
+#: So many neighbouring tasks pack their leftovers together: under capacity * ln(capacity) pieces from each.
 TASKS_TOGETHER = 16
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -41,7 +40,7 @@ def cut(length: int, capacity: int) -> list[int]:
     while rest:
         k = capacity // rest
         place = capacity // k
-        if k >= MAX_CLASS or place - rest <= TOLERANCE * place:
+        if k >= WHOLE_CLASS or place - rest <= TOLERANCE * place:
             pieces.append(rest)
             break
         pieces.append(capacity // (k + 1))
@@ -57,7 +56,7 @@ class Bins:
 
     def add(self, row: list) -> list[list]:
         """Put a piece in place; returns the pieces of its sequence once that is full."""
-        k = min(self.capacity // row[2], MAX_CLASS)
+        k = self.capacity // row[2]
         held = self.open.setdefault(k, [])
         held.append(row)
         return self.close(self.open.pop(k)) if len(held) == k else []
@@ -71,15 +70,6 @@ class Bins:
         return held
 
 
-def _encoder(tokenizer_json: str) -> TextEncoder:
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    return TextEncoder(lambda piece: np.array(
-        tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes())
-
-
-_encoders: dict[int, TextEncoder] = {}
-
-
 def _pack_rest(capacity: int, first_id: int, pdf: pd.DataFrame) -> pd.DataFrame:
     """Pack the leftovers of a few tasks: by class as long as sequences fill up, then first fit, longest first."""
     bins, done = Bins(capacity, first_id), []
@@ -116,10 +106,7 @@ def pack(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, end_id: int
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(shared.value)
-        if key not in _encoders:
-            _encoders[key] = _encoder(shared.value)
-        encode = _encoders[key]
+        encode = encoder(shared.value)
         task = TaskContext.get().partitionId()
         bins = Bins(capacity, task << 32)
         cuts: dict[int, list[int]] = {}
@@ -132,7 +119,7 @@ def pack(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, end_id: int
         for batch in slices(batches):
             done: list[list] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = encode(text) + end
+                ids = encode(text).tobytes() + end
                 total, start = len(ids) // 4, 0
                 whole, rest = divmod(total, capacity)
                 if rest not in cuts:

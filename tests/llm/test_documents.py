@@ -12,6 +12,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartwheel.llm import (byte_pairs, exact_copies, near_copies, packing, passages, repeated_spans, shingles,
@@ -178,6 +179,14 @@ def test_packing(docs, none):
     assert packing.pack(none, read("byte_bpe_50k.json")).count() == 0
 
 
+@pytest.mark.parametrize("length", [1, 3, 6, 10, 100])
+def test_sequences_of_equal_short_texts_are_full(spark, length):
+    table = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("a" + " a" * (length - 2) if length > 1 else "").alias("text"))
+    pieces = packing.pack(table, read("byte_bpe_50k.json")).agg(F.sum("length"), F.count_distinct("sequence_id")).first()
+    assert pieces[0] == 3000 * length
+    assert pieces[1] <= 1.05 * 3000 * length / 1024 + 1
+
+
 def test_byte_pairs(docs, none, spark):
     ranks = byte_pairs.read_ranks(os.path.join(VOCABULARIES, "byte_bpe_50k.tiktoken"))
     library = tiktoken.Encoding("test", pat_str=byte_pairs.PATTERN, mergeable_ranks=ranks, special_tokens={})
