@@ -41,8 +41,8 @@ def round_half_up(c: Column, digits: int) -> Column:
 
 
 def to_cents(c: Column, precision: int = 12) -> Column:
-    """Decimal money rounded half up to cents."""
-    return F.round(c.try_cast("decimal(38,10)"), 2).try_cast(f"decimal({precision},2)")
+    """Decimal money rounded half up to cents. An amount too large for its type is an error."""
+    return F.round(c.cast("decimal(38,10)"), 2).cast(f"decimal({precision},2)")
 
 
 def pct(numer: Column, denom: Column, digits: int = 2) -> Column:

@@ -62,7 +62,9 @@ def _scalar_ok(v: str, k: str, dtype: T.DataType) -> str:
         return f"({k} = 'BOOLEAN')"
     if isinstance(dtype, T.IntegerType):
         ints = ", ".join(_q(t) for t in _INTEGRAL)
-        return (f"(({k} IN ({ints}) OR {k} RLIKE '^DECIMAL\\\\(\\\\d+,0\\\\)$') "
+        floats = ", ".join(_q(t) for t in _FLOATING)  # how 1e2 is read
+        return (f"(({k} IN ({ints}) OR {k} RLIKE '^DECIMAL\\\\(\\\\d+,0\\\\)$' "
+                f"OR ({k} IN ({floats}) AND try_variant_get({v}, '$', 'double') % 1 = 0)) "
                 f"AND try_variant_get({v}, '$', 'int') IS NOT NULL)")
     if isinstance(dtype, (T.DoubleType, T.LongType)):
         nums = ", ".join(_q(t) for t in _INTEGRAL + _FLOATING)
@@ -154,8 +156,9 @@ def parse(feed: DataFrame) -> DataFrame:
 
     The parser ignores what follows the first JSON value. So the text is parsed as the first
     element of an array whose second is a hash of the text: only a text that is one whole
-    JSON value leaves the hash in second place.
+    JSON value leaves the hash in second place. Of a key that an object repeats, the last value counts.
     """
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     framed = ("try_parse_json(concat('[', value_text, ',', xxhash64(value_text), ']'))")
     whole = "try_variant_get(_framed, '$[1]', 'bigint') = xxhash64(value_text)"
     return (feed.withColumn("value_text", F.col("value").cast("string"))

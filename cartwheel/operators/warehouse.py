@@ -3,6 +3,8 @@
 Dimensions keep the *latest* description of each key with ``max_by`` over a
 ranking struct. It is an aggregate, so rows of a very active key (a bot user,
 a best-selling product) are combined map-side and never pile up in one task.
+
+A count or amount too large for its declared type stops the load.
 """
 
 from __future__ import annotations
@@ -126,7 +128,7 @@ def fact_order_items(lines: DataFrame) -> DataFrame:
         eventtime.date_key(c("date")).alias("date_key"), "product_id", "sku", "category",
         "subcategory", "brand", money.to_cents(c("unit_price"), 10).alias("unit_price"),
         "quantity",
-        F.round(c("discount_pct").cast("decimal(38,10)"), 4).try_cast("decimal(5,4)").alias("discount_pct"),
+        F.round(c("discount_pct").cast("decimal(38,10)"), 4).cast("decimal(5,4)").alias("discount_pct"),
         money.to_cents(c("item_revenue"), 12).alias("item_revenue"), "payment_status",
         "country_code")
 
@@ -149,36 +151,36 @@ def conform_daily_sales(daily: DataFrame) -> DataFrame:
     """Warehouse types for daily sales: int counts, decimal money rounded half up."""
     c = F.col
     return daily.select(
-        "date", "country_code", "payment_currency", c("orders").try_cast("int").alias("orders"),
+        "date", "country_code", "payment_currency", c("orders").cast("int").alias("orders"),
         money.to_cents(c("gross_revenue"), 14).alias("gross_revenue"),
         money.to_cents(c("total_discounts"), 14).alias("total_discounts"),
         money.to_cents(c("net_revenue"), 14).alias("net_revenue"),
         money.to_cents(c("avg_order_value"), 10).alias("avg_order_value"),
-        c("unique_buyers").try_cast("int").alias("unique_buyers"),
-        c("units_sold").try_cast("int").alias("units_sold"),
-        c("gift_orders").try_cast("int").alias("gift_orders"), "processing_date")
+        c("unique_buyers").cast("int").alias("unique_buyers"),
+        c("units_sold").cast("int").alias("units_sold"),
+        c("gift_orders").cast("int").alias("gift_orders"), "processing_date")
 
 
 def conform_category_performance(cat: DataFrame) -> DataFrame:
     c = F.col
     return cat.select(
         "date", "category", "subcategory", money.to_cents(c("revenue"), 14).alias("revenue"),
-        c("units_sold").try_cast("int").alias("units_sold"),
-        c("orders_with_category").try_cast("int").alias("orders_with_category"),
-        F.round(c("avg_discount_pct").cast("decimal(38,10)"), 4).try_cast("decimal(5,4)")
+        c("units_sold").cast("int").alias("units_sold"),
+        c("orders_with_category").cast("int").alias("orders_with_category"),
+        F.round(c("avg_discount_pct").cast("decimal(38,10)"), 4).cast("decimal(5,4)")
         .alias("avg_discount_pct"),
-        c("unique_buyers").try_cast("int").alias("unique_buyers"), "processing_date")
+        c("unique_buyers").cast("int").alias("unique_buyers"), "processing_date")
 
 
 def conform_funnel_metrics(funnel: DataFrame) -> DataFrame:
     c = F.col
     return funnel.select(
         "date", "event_type", "country_code", "device_type", "channel",
-        c("event_count").try_cast("int").alias("event_count"),
-        c("sessions").try_cast("int").alias("sessions"), c("users").try_cast("int").alias("users"),
+        c("event_count").cast("int").alias("event_count"),
+        c("sessions").cast("int").alias("sessions"), c("users").cast("int").alias("users"),
         money.to_cents(c("avg_session_sec"), 10).alias("avg_session_sec"),
-        c("bounces").try_cast("int").alias("bounces"),
-        F.round(c("bounce_rate").cast("decimal(38,10)"), 4).try_cast("decimal(12,4)")
+        c("bounces").cast("int").alias("bounces"),
+        F.round(c("bounce_rate").cast("decimal(38,10)"), 4).cast("decimal(12,4)")
         .alias("bounce_rate"), "processing_date")
 
 

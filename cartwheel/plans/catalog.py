@@ -4,15 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import lake
+from . import daily, lake
 
 PROCESSED_DB = "ecommerce_processed"
 CURATED_DB = "ecommerce_curated"
 REPORTS_DB = "ecommerce_reports"
 
-_TABLES = [(PROCESSED_DB, name, rel) for name, rel in lake.PROCESSED.items()] + \
-          [(CURATED_DB, name, rel) for name, rel in lake.CURATED.items()]
-
 
 def register_table(spark: SparkSession, database: str, name: str, path: str,
                    partition_by=()) -> str:
@@ -35,9 +32,13 @@ _PARTITIONS = {"user_activity": lake.PROCESSED_PARTITIONS, "purchases": lake.PRO
 
 def register_lake(spark: SparkSession, lake_root: str, databases=(PROCESSED_DB, CURATED_DB)) -> list[str]:
     """Register the processed and curated folders; rerunning picks up new partitions."""
-    return [register_table(spark, database, name, lake.path_of(lake_root, rel),
-                           _PARTITIONS.get(name, lake.CURATED_PARTITIONS))
-            for database, name, rel in _TABLES if database in databases]
+    tables = []
+    if PROCESSED_DB in databases:
+        tables += [register_table(spark, PROCESSED_DB, name, lake.path_of(lake_root, rel), _PARTITIONS[name])
+                   for name, rel in lake.PROCESSED.items()]
+    if CURATED_DB in databases:
+        tables += daily.curated_tables(spark, lake_root).register(CURATED_DB)
+    return tables
 
 
 def _location(spark: SparkSession, qualified: str) -> str:

@@ -3,34 +3,44 @@
 ``run_daily`` handles one processing date: it reads only that day's
 partitions of the processed lake, profiles and deduplicates the day, builds
 the three curated summaries, replaces that day in the curated lake and in the
-warehouse tables, and returns the day's quality profile. Running it twice for
-a day leaves the same stored state as running it once.
+warehouse, each as one change of all three tables, and returns the day's
+quality profile. Running it twice for a day leaves the same stored state as
+running it once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import curated, dedup, warehouse
 from . import lake
-
-WAREHOUSE = {"daily_sales": "warehouse/daily_sales",
-             "category_performance": "warehouse/category_performance",
-             "funnel_metrics": "warehouse/funnel_metrics"}
+from .daytables import DayTables
 
 _CONFORM = {"daily_sales": warehouse.conform_daily_sales,
             "category_performance": warehouse.conform_category_performance,
             "funnel_metrics": warehouse.conform_funnel_metrics}
 
-
 _DAY = list(lake.PROCESSED_PARTITIONS)
 
 
+def curated_tables(spark: SparkSession, lake_root: str) -> DayTables:
+    """The curated summaries of a lake."""
+    return DayTables(spark, lake.path_of(lake_root, lake.CURATED))
+
+
+def warehouse_tables(spark: SparkSession, warehouse_root: str) -> DayTables:
+    """The warehouse's daily summaries."""
+    return DayTables(spark, lake.path_of(warehouse_root, "summaries"))
+
+
+def conformed(summaries: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The curated summaries with the warehouse's types."""
+    return {name: _CONFORM[name](df) for name, df in summaries.items()}
+
+
 def _profile(df: DataFrame, table: str, ids: list[str]) -> DataFrame:
     """total_rows, null_ids and duplicates per lake day (rows with a NULL id share one id)."""
     agg = df.groupBy(*_DAY).agg(F.count(F.lit(1)).alias("total_rows"),
@@ -82,19 +92,12 @@ class DailyJob:
         for row in rows:
             self.log(f"quality {row.table_name} {day}: rows={row.total_rows} "
                      f"null_ids={row.null_ids} duplicates={row.duplicates}")
-        # The three summaries are independent: their jobs are submitted side by side.
-        with ThreadPoolExecutor(max_workers=len(self.summaries)) as pool:
-            for f in [pool.submit(self._replace, name, day, pick) for name in self.summaries]:
-                f.result()
-        return self.spark.createDataFrame(rows, profile.schema)
-
-    def _replace(self, name: str, day: dt.date, pick) -> None:
-        df = self.summaries[name].where(pick).drop(*_DAY).persist(StorageLevel.MEMORY_AND_DISK)
-        lake.replace_partition(df, lake.path_of(self.lake_root, lake.CURATED[name]), "date", day)
+        stored = curated_tables(self.spark, self.lake_root)
+        stored.replace({name: df.where(pick).drop(*_DAY) for name, df in self.summaries.items()}, [day])
         if self.warehouse_root:
-            lake.replace_partition(_CONFORM[name](df),
-                                   lake.path_of(self.warehouse_root, WAREHOUSE[name]), "date", day)
-        df.unpersist()
+            fresh = {name: stored.read(name).where(F.col("date") == F.lit(day)) for name in self.summaries}
+            warehouse_tables(self.spark, self.warehouse_root).replace(conformed(fresh), [day])
+        return self.spark.createDataFrame(rows, profile.schema)
 
 
 def run_daily(spark: SparkSession, lake_root: str, day, warehouse_root: str | None = None,
@@ -111,26 +114,3 @@ def backfill(spark: SparkSession, lake_root: str, start, end, warehouse_root: st
     while day <= last:
         job.run(day)
         day += dt.timedelta(days=1)
-
-
-def write_curated(summaries: dict[str, DataFrame], lake_root: str, mode: str = "overwrite") -> None:
-    """Write whole curated tables partitioned by date (initial build)."""
-    for name, df in summaries.items():
-        lake.write_partitioned(df, lake.path_of(lake_root, lake.CURATED[name]),
-                               lake.CURATED_PARTITIONS, mode)
-
-
-def curated_counts(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Rows stored per curated table and date."""
-    frames = [lake.partition_counts(spark, lake.path_of(lake_root, rel), "table_name", name,
-                                    ["date"]) for name, rel in lake.CURATED.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def load_warehouse_table(df: DataFrame, warehouse_root: str, name: str) -> str:
-    path = lake.path_of(warehouse_root, WAREHOUSE[name])
-    lake.write_partitioned(df, path, ["date"], "overwrite")
-    return path

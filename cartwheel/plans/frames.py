@@ -10,7 +10,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import curated, dedup, enrich
 from ..session import use_utc
@@ -86,6 +85,11 @@ class Landed:
     def funnel_metrics(self) -> DataFrame:
         return curated.funnel_metrics(self.activity_dedup)
 
+    @property
+    def summaries(self) -> dict[str, DataFrame]:
+        return {"daily_sales": self.daily_sales, "category_performance": self.category_performance,
+                "funnel_metrics": self.funnel_metrics}
+
 
 def dedup_order_lines(purchases_raw: DataFrame) -> DataFrame:
     """One row per (event_id, line position) from the first copy of each purchase."""
@@ -94,7 +98,3 @@ def dedup_order_lines(purchases_raw: DataFrame) -> DataFrame:
     lines = enrich.explode_lines(first, ["event_id", "order_id"])
     return lines.select("event_id", "line_no", "order_id", "product_id", "quantity",
                         "unit_price", "discount_pct", "item_revenue")
-
-
-def with_loaded_at(df: DataFrame) -> DataFrame:
-    return df.withColumn("loaded_at", F.current_timestamp())

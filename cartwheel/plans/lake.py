@@ -5,7 +5,7 @@ Layout under a lake root::
     raw/user_activity   raw/purchases          by year/month/day/hour of event time
     processed/user_activity  processed/purchases   by year/month/day
     processed/order_items                      by year/month/day/category
-    curated/daily_sales  curated/category_performance  curated/funnel_metrics   by date
+    curated                                    three daily summaries by date (see ``daytables``)
     dead_letters                               rejected log records
 
 Writers ask for a *rebalance* on the partition columns: adaptive execution
@@ -27,14 +27,11 @@ from ..sources import schemas
 RAW_PARTITIONS = ("year", "month", "day", "hour")
 PROCESSED_PARTITIONS = ("year", "month", "day")
 ITEMS_PARTITIONS = ("year", "month", "day", "category")
-CURATED_PARTITIONS = ("date",)
 
 RAW = {schemas.TOPIC_ACTIVITY: "raw/user_activity", schemas.TOPIC_PURCHASES: "raw/purchases"}
 PROCESSED = {"user_activity": "processed/user_activity", "purchases": "processed/purchases",
              "order_items": "processed/order_items"}
-CURATED = {"daily_sales": "curated/daily_sales",
-           "category_performance": "curated/category_performance",
-           "funnel_metrics": "curated/funnel_metrics"}
+CURATED = "curated"
 
 
 def path_of(root: str, rel: str) -> str:
@@ -58,14 +55,28 @@ def order_items_table(enriched_purchases: DataFrame) -> DataFrame:
     return enrich.explode_lines(enriched_purchases)
 
 
+_PROCESSED_PARTITIONS = {"user_activity": PROCESSED_PARTITIONS, "purchases": PROCESSED_PARTITIONS,
+                         "order_items": ITEMS_PARTITIONS}
+
+
+def store_processed(df: DataFrame, root: str, name: str, mode: str = "append") -> DataFrame:
+    """Write rows to a processed table and read that table back, with the columns of ``df`` in their order.
+
+    An empty category reads back as NULL: folder names can't tell them apart.
+    """
+    path, parts = path_of(root, PROCESSED[name]), _PROCESSED_PARTITIONS[name]
+    write_partitioned(df, path, parts, mode)
+    schema = df.select(*[c for c in df.columns if c not in parts], *parts).schema
+    return read_partitioned(df.sparkSession, path, schema).select(*df.columns)
+
+
 def write_processed(activity: DataFrame, purchases: DataFrame, root: str,
                     mode: str = "append") -> dict[str, str]:
     """Write enriched activity, purchases and their order lines; returns the folders."""
-    paths = {k: path_of(root, v) for k, v in PROCESSED.items()}
-    write_partitioned(activity, paths["user_activity"], PROCESSED_PARTITIONS, mode)
-    write_partitioned(purchases, paths["purchases"], PROCESSED_PARTITIONS, mode)
-    write_partitioned(order_items_table(purchases), paths["order_items"], ITEMS_PARTITIONS, mode)
-    return paths
+    tables = {"user_activity": activity, "purchases": purchases, "order_items": order_items_table(purchases)}
+    for name, df in tables.items():
+        store_processed(df, root, name, mode)
+    return {name: path_of(root, rel) for name, rel in PROCESSED.items()}
 
 
 def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -110,42 +121,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def read_processed_day(spark: SparkSession, root: str, name: str, day) -> DataFrame:
-    """One day of a processed table, listing only that day's folder (no table-wide scan)."""
-    d = dt.date.fromisoformat(str(day))
-    base = path_of(root, PROCESSED[name])
-    folder = f"{base}/year={d.year}/month={d.month}/day={d.day}"
-    schema = processed_schema(spark, name)
-    if not exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.option("basePath", base).schema(schema).parquet(folder)
-
-
 def day_filter(day) -> "F.Column":
     """Predicate on the year/month/day partition columns selecting one day."""
     d = dt.date.fromisoformat(str(day))
     return (F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day)
 
 
-def prune_since(df: DataFrame, as_of, days: int) -> DataFrame:
-    """Keep ``date >= as_of - days``, also stated on year/month/day so partitions prune."""
-    lo = dt.date.fromisoformat(str(as_of)) - dt.timedelta(days=days)
-    cond = F.col("date") >= F.lit(lo)
-    if {"year", "month", "day"} <= set(df.columns):
-        cond = cond & (F.make_date("year", "month", "day") >= F.lit(lo))
-    return df.where(cond)
-
-
-def replace_partition(df: DataFrame, table_path: str, column: str, value) -> None:
-    """Replace the rows of ``column = value`` in a partitioned folder, and only those.
-
-    The partition folder is overwritten by Spark's own writer, so an empty
-    ``df`` clears the partition instead of leaving stale rows behind.
-    """
-    target = f"{table_path.rstrip('/')}/{column}={value}"
-    df.where(F.col(column) == F.lit(value)).drop(column).write.mode("overwrite").parquet(target)
-
-
 def partition_counts(spark: SparkSession, path: str, name_col: str, name: str,
                      partition_by) -> DataFrame:
     """Rows stored per partition of a folder, read back from storage."""

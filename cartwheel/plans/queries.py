@@ -24,15 +24,16 @@ AS_OF = reports.DEFAULT_AS_OF
 # --- processed tables -------------------------------------------------------
 
 def enrich_activity(spark: SparkSession, root: str) -> DataFrame:
-    return Landed(spark, root).activity
+    return lake.store_processed(Landed(spark, root).activity, scratch_path(spark, "lake"), "user_activity")
 
 
 def enrich_purchases(spark: SparkSession, root: str) -> DataFrame:
-    return Landed(spark, root).purchases
+    return lake.store_processed(Landed(spark, root).purchases, scratch_path(spark, "lake"), "purchases")
 
 
 def order_items(spark: SparkSession, root: str) -> DataFrame:
-    return Landed(spark, root).lines.select(*enrich.ORDER_LINE_ORDER_COLUMNS, *enrich.LINE_COLUMNS)
+    stored = lake.store_processed(Landed(spark, root).lines_full, scratch_path(spark, "lake"), "order_items")
+    return stored.select(*enrich.ORDER_LINE_ORDER_COLUMNS, *enrich.LINE_COLUMNS)
 
 
 # --- quality and dedup ------------------------------------------------------
@@ -270,9 +271,7 @@ def _lake_with_processed(spark: SparkSession, root: str) -> str:
 def register_tables(spark: SparkSession, root: str) -> DataFrame:
     t = Landed(spark, root)
     lake_root = _lake_with_processed(spark, root)
-    daily.write_curated({"daily_sales": t.daily_sales,
-                         "category_performance": t.category_performance,
-                         "funnel_metrics": t.funnel_metrics}, lake_root)
+    daily.curated_tables(spark, lake_root).replace(t.summaries)
     return catalog.partition_summary(spark, catalog.register_lake(spark, lake_root))
 
 
@@ -288,14 +287,11 @@ def catalog_day_scan(spark: SparkSession, root: str, day=PROCESSING_DATE) -> Dat
 def curated_replace_day(spark: SparkSession, root: str, day=PROCESSING_DATE) -> DataFrame:
     """Curated tables for every date, then ``day`` rewritten twice; counts read back."""
     t = Landed(spark, root)
-    lake_root = scratch_path(spark, "curated")
-    summaries = {"daily_sales": t.daily_sales, "category_performance": t.category_performance,
-                 "funnel_metrics": t.funnel_metrics}
-    daily.write_curated(summaries, lake_root)
+    stored = daily.curated_tables(spark, scratch_path(spark, "curated"))
+    stored.replace(t.summaries)
     for _ in range(2):
-        for name, df in summaries.items():
-            lake.replace_partition(df, lake.path_of(lake_root, lake.CURATED[name]), "date", day)
-    return daily.curated_counts(spark, lake_root)
+        stored.replace(t.summaries, [day])
+    return stored.counts()
 
 
 def daily_curation_job(spark: SparkSession, root: str, day=PROCESSING_DATE) -> DataFrame:
@@ -308,34 +304,23 @@ def daily_curation_job(spark: SparkSession, root: str, day=PROCESSING_DATE) -> D
 def daily_backfill(spark: SparkSession, root: str, start="2026-08-01", end="2026-11-30") -> DataFrame:
     lake_root = _lake_with_processed(spark, root)
     daily.backfill(spark, lake_root, start, end, scratch_path(spark, "warehouse"))
-    return daily.curated_counts(spark, lake_root)
+    return daily.curated_tables(spark, lake_root).counts()
 
 
 # --- warehouse loads --------------------------------------------------------
 
 def warehouse_summaries(spark: SparkSession, root: str) -> DataFrame:
-    t = Landed(spark, root)
-    wh_root = scratch_path(spark, "warehouse")
-    conformed = {"daily_sales": warehouse.conform_daily_sales(t.daily_sales),
-                 "category_performance": warehouse.conform_category_performance(t.category_performance),
-                 "funnel_metrics": warehouse.conform_funnel_metrics(t.funnel_metrics)}
-    frames = []
-    for name, df in conformed.items():
-        path = daily.load_warehouse_table(df, wh_root, name)
-        frames.append(lake.partition_counts(spark, path, "table_name", name, ["date"]))
-    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+    stored = daily.warehouse_tables(spark, scratch_path(spark, "warehouse"))
+    stored.replace(daily.conformed(Landed(spark, root).summaries))
+    return stored.counts()
 
 
 def warehouse_replace_day(spark: SparkSession, root: str, day="2026-08-18") -> DataFrame:
     """The warehouse daily sales table after replacing ``day`` with freshly curated rows."""
-    t = Landed(spark, root)
-    wh_root = scratch_path(spark, "warehouse")
-    existing = landed.read_table(spark, root, landed.DW_DAILY_SALES)
-    path = daily.load_warehouse_table(existing, wh_root, "daily_sales")
-    fresh = warehouse.conform_daily_sales(t.daily_sales)
-    lake.replace_partition(fresh, path, "date", day)
-    cols = existing.columns
-    return lake.read_partitioned(spark, path).select(*cols)
+    stored = daily.warehouse_tables(spark, scratch_path(spark, "warehouse"))
+    stored.replace({"daily_sales": landed.read_table(spark, root, landed.DW_DAILY_SALES)})
+    stored.replace({"daily_sales": warehouse.conform_daily_sales(Landed(spark, root).daily_sales)}, [day])
+    return stored.read("daily_sales")
 
 
 def dim_product_upsert(spark: SparkSession, root: str) -> DataFrame:

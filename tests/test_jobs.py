@@ -10,24 +10,61 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import dedup, enrich, windows
 from cartwheel.plans import daily, lake, queries
+from cartwheel.plans.daytables import DayTables
 from cartwheel.plans.frames import Landed
 
 from .conftest import data_root
 from .rows import activity_df, purchase_df
 
 
-def test_replace_partition_reruns_and_empty_day(spark, scratch):
-    path = f"{scratch}/curated"
-    rows = [(dt.date(2024, 1, d), i) for d in (1, 2) for i in range(3)]
+def test_days_are_replaced_and_empty_days_go(spark, scratch):
+    tables = DayTables(spark, f"{scratch}/tables")
+    rows = [(d and dt.date(2024, 1, d), i) for d in (1, 2, None) for i in range(3)]
     df = spark.createDataFrame(rows, "date date, v int")
-    lake.write_partitioned(df, path, ["date"], "overwrite")
+    tables.replace({"t": df})
+
+    def stored():
+        return {r.date: r.rows for r in tables.counts().collect()}
+
     for _ in range(2):
-        lake.replace_partition(df, path, "date", "2024-01-02")
-    counts = {r.date: r["count"] for r in spark.read.parquet(path).groupBy("date").count().collect()}
-    assert counts == {dt.date(2024, 1, 1): 3, dt.date(2024, 1, 2): 3}
-    lake.replace_partition(df.where("false"), path, "date", "2024-01-02")
-    counts = {r.date: r["count"] for r in spark.read.parquet(path).groupBy("date").count().collect()}
-    assert counts == {dt.date(2024, 1, 1): 3}
+        tables.replace({"t": df}, ["2024-01-02"])
+        assert stored() == {dt.date(2024, 1, 1): 3, dt.date(2024, 1, 2): 3, None: 3}
+    assert sorted(tables.register("daytables_test")) == ["daytables_test.t"]
+    assert spark.table("daytables_test.t").where("date = DATE'2024-01-02'").count() == 3
+    tables.replace({"t": df.where("false")}, ["2024-01-02"])
+    assert stored() == {dt.date(2024, 1, 1): 3, None: 3}
+    plan = tables.read("t").where("date = DATE'2024-01-01'")._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
+    tables.replace({"t": df.where("false")})
+    assert tables.read("t").count() == 0 and tables.read("t").schema == df.schema
+
+
+def test_a_load_shows_in_all_tables_or_in_none(spark, scratch):
+    # The second table's rows are made to fail while they are written.
+    tables = DayTables(spark, f"{scratch}/tables")
+    old = spark.createDataFrame([(dt.date(2024, 1, 1), 1)], "date date, v int")
+    tables.replace({"a": old, "b": old})
+    reader = tables.read("a")
+    new = old.withColumn("v", F.lit(2))
+    broken = old.withColumn("v", F.raise_error(F.lit("made to fail")).cast("int"))
+    with pytest.raises(Exception, match="made to fail"):
+        tables.replace({"a": new, "b": broken}, ["2024-01-01"])
+    assert [tables.read(name).first().v for name in ("a", "b")] == [1, 1]
+    tables.replace({"a": new, "b": new}, ["2024-01-01"])
+    assert [tables.read(name).first().v for name in ("a", "b")] == [2, 2]
+    assert reader.first().v == 1
+
+
+def test_a_load_goes_on_top_of_one_that_came_first(spark, scratch, monkeypatch):
+    tables = DayTables(spark, f"{scratch}/tables")
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3)]
+    df = spark.createDataFrame([(d, 1) for d in days], "date date, v int")
+    tables.replace({"t": df}, days[:1])
+    seen, current = [tables.current()], tables.current
+    tables.replace({"t": df}, days[1:2])
+    monkeypatch.setattr(tables, "current", lambda: seen.pop() if seen else current())  # read before the second load
+    tables.replace({"t": df}, days[2:])
+    assert sorted(r.date for r in tables.read("t").collect()) == days
 
 
 def test_daily_job_is_idempotent_and_matches_summaries(spark, sf0001):
@@ -37,7 +74,7 @@ def test_daily_job_is_idempotent_and_matches_summaries(spark, sf0001):
     day = t.daily_sales.groupBy("date").count().orderBy(F.desc("count"), "date").first().date
     first = daily.run_daily(spark, lake_root, day, wh, log=lambda m: None).collect()
     daily.run_daily(spark, lake_root, day, wh, log=lambda m: None)
-    stored = spark.read.parquet(lake.path_of(lake_root, lake.CURATED["daily_sales"]))
+    stored = daily.curated_tables(spark, lake_root).read("daily_sales")
     want = t.daily_sales.where(F.col("date") == day).drop("date")
     assert sorted(map(tuple, stored.drop("date").select(*want.columns).collect())) == \
         sorted(map(tuple, want.collect()))
@@ -56,8 +93,8 @@ def test_daily_job_knows_copies_on_other_days(spark, scratch):
         profile[day] = daily.run_daily(spark, scratch, day, log=lambda m: None).collect()
     assert [r.total_rows for r in profile["2025-06-03"]] == [1, 1, 1]
     assert [r.total_rows for r in profile["2025-06-04"]] == [0, 0, 0]
-    for name in lake.CURATED:
-        stored = spark.read.parquet(lake.path_of(scratch, lake.CURATED[name])).collect()
+    for name in ("daily_sales", "category_performance", "funnel_metrics"):
+        stored = daily.curated_tables(spark, scratch).read(name).collect()
         assert [str(r.date) for r in stored] == ["2025-06-02"]
 
 

@@ -114,3 +114,14 @@ def test_only_one_whole_json_value_is_parsed(spark):
     df = spark.createDataFrame([(bytearray(t.encode()), t in good) for t in bad + good], "value binary, want boolean")
     for r in validate.parse(df).selectExpr("value_text", "doc IS NOT NULL AS got", "want").collect():
         assert r.got == r.want, r
+
+
+def test_whole_numbers_and_repeated_keys(spark):
+    # Made-up records: whole numbers in other notations, fractions, and an object that repeats a key.
+    text = json.dumps(wire(activity(), schemas.ACTIVITY_FIELDS))
+    seconds = [text.replace('"session_duration_sec": 100', f'"session_duration_sec": {n}') for n in ("1e2", "100.0", "1.5e0", "1e12")]
+    repeated = text.replace('"session_duration_sec": 100', '"session_duration_sec": "x", "session_duration_sec": 7')
+    parsed = validate.with_errors(validate.parse(feed_of(spark, [("user_activity", t) for t in [*seconds, repeated]])))
+    rows = validate.decode(parsed, "user_activity").orderBy("kafka_offset").collect()
+    wrong = ["type:session_duration_sec"]
+    assert [(r.session_duration_sec, r.errors) for r in rows] == [(100, []), (100, []), (None, wrong), (None, wrong), (7, [])]

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from cartwheel.functions import eventtime, money, rules
@@ -86,3 +88,10 @@ def test_ratios_are_rounded_once(spark):
                                "a decimal(20,7), b decimal(20,7), want double")
     got = df.select(money.ratio(F.col("a"), F.col("b"), 2).alias("got"), "want").collect()
     assert [r.got for r in got] == [r.want for r in got]
+
+
+def test_amounts_too_large_for_their_type_are_errors(spark):
+    df = spark.createDataFrame([(150_000_000_000.0,)], "x double")
+    assert df.select(money.to_cents(F.col("x"), 14)).first()[0] == Decimal("150000000000.00")
+    with pytest.raises(ArithmeticException):
+        df.select(money.to_cents(F.col("x"), 12)).collect()
