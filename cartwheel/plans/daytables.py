@@ -83,8 +83,8 @@ class DayTables:
         start = f"{self.column}="
         return [p.getName()[len(start):] for p in self._files(self._path(name, f"load={load}")) if p.getName().startswith(start)]
 
-    def replace(self, tables: dict[str, DataFrame], days: Iterable | None = None) -> None:
-        """Replace some days of some tables, or the whole tables, as one change.
+    def replace(self, tables: dict[str, DataFrame], days: Iterable | None = None) -> str:
+        """Replace some days of some tables, or the whole tables, as one change; returns the load's id.
 
         A day without new rows loses its old ones. Rows of other days in the frames are left out.
         """
@@ -103,6 +103,7 @@ class DayTables:
                 kept = {} if gone is None or name not in now else {d: l for d, l in now[name]["loads"].items() if d not in gone}
                 now[name] = {"schema": json.loads(df.schema.json()), "loads": kept | dict.fromkeys(written[name], load)}
             published = self._publish(number + 1, now)
+        return load
 
     # ---- readers ------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
@@ -113,10 +114,22 @@ class DayTables:
         schema = T.StructType.fromJson(table["schema"])
         if not table["loads"]:
             return self.spark.createDataFrame([], schema)
+        paths = [f"{self.root}/{name}/load={load}/{self.column}={day}" for day, load in table["loads"].items()]
+        return self._stored(name, schema, paths).select(*schema.names)
+
+    def _stored(self, name: str, schema: T.StructType, paths: list[str]) -> DataFrame:
         inside = [field for field in schema.fields if field.name != self.column]
         stored = T.StructType([*inside, T.StructField("load", T.StringType()), schema[self.column]])
-        paths = [f"{self.root}/{name}/load={load}/{self.column}={day}" for day, load in table["loads"].items()]
-        return self.spark.read.schema(stored).option("basePath", f"{self.root}/{name}").parquet(*paths).select(*schema.names)
+        return self.spark.read.schema(stored).option("basePath", f"{self.root}/{name}").parquet(*paths)
+
+    def history(self, name: str) -> DataFrame:
+        """The rows of every load of a table, also those replaced since, with the id of the load."""
+        schema = T.StructType.fromJson(self.current()[1][name]["schema"])
+        return self._stored(name, schema, [f"{self.root}/{name}"])
+
+    def days(self, name: str) -> list[dt.date]:
+        """The days that a table has rows of, but for rows without one."""
+        return [dt.date.fromisoformat(day) for day in self.current()[1][name]["loads"] if day != NO_DAY]
 
     def counts(self) -> DataFrame:
         """Rows stored for each table and day."""

@@ -15,7 +15,7 @@ from ..functions import eventtime, money
 from ..operators import dedup, enrich, lateness, quality, validate, warehouse, windows
 from ..session import scratch_path
 from ..sources import landed, schemas
-from . import catalog, daily, ingest, journeys, lake, publish, reports
+from . import arrivals, catalog, daily, ingest, journeys, lake, publish, reports
 from .frames import Landed, dedup_order_lines
 
 AS_OF = reports.DEFAULT_AS_OF
@@ -307,6 +307,11 @@ def daily_backfill(spark: SparkSession, root: str, start="2026-08-01", end="2026
     return daily.curated_tables(spark, lake_root).counts()
 
 
+def late_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    """The feed taken arrival day by arrival day; what each day added and did to the dates it touched."""
+    return arrivals.refresh(spark, _checked(spark, root), scratch_path(spark, "lake"))
+
+
 # --- warehouse loads --------------------------------------------------------
 
 def warehouse_summaries(spark: SparkSession, root: str) -> DataFrame:
