@@ -13,18 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import eventtime
-from ..operators import curated, dedup, enrich, validate
+from ..operators import curated, dedup, enrich
 from ..sources import schemas
-from . import daily, lake
+from . import daily, ingest, lake
 from .daytables import DayTables
 
 TOPICS = {"activity": schemas.TOPIC_ACTIVITY, "purchases": schemas.TOPIC_PURCHASES}
 FIRST = ("broker_ts", *dedup.POSITION)
 
 
-def valid_arrivals(checked: DataFrame, topic: str) -> DataFrame:
-    """Decoded valid events of a topic that have an event time, with the UTC date of their arrival."""
-    events = validate.decode(checked.where("is_valid"), topic).drop("errors", "is_valid")
+def valid_arrivals(log: DataFrame, topic: str) -> DataFrame:
+    """Valid events of a checked log that have an event time, with the UTC date of their arrival."""
+    events = ingest.events_of(log, topic, "broker_ts")
     return events.where(eventtime.event_time(F.col("timestamp")).isNotNull()).withColumn("arrival_date", F.to_date("broker_ts"))
 
 
@@ -86,14 +86,14 @@ class ArrivingSummaries:
             "funnel_metrics": curated.funnel_metrics(activity)}, dates)
 
 
-def refresh(spark: SparkSession, checked: DataFrame, lake_root: str) -> DataFrame:
+def refresh(spark: SparkSession, log: DataFrame, lake_root: str) -> DataFrame:
     """Take a checked log into the summaries of a lake, one arrival day after the other.
 
     Returns, for each arrival day and event date touched, the events added, and the date's orders and
     revenue as they stood after that day.
     """
-    staged = DayTables(spark, lake.path_of(lake_root, "checked_log"), "arrival_date")
-    staged.replace({name: valid_arrivals(checked, topic) for name, topic in TOPICS.items()})
+    staged = DayTables(spark, lake.path_of(lake_root, "arrivals"), "arrival_date")
+    staged.replace({name: valid_arrivals(log, topic) for name, topic in TOPICS.items()})
     arrived, summaries, rows = {name: staged.read(name) for name in TOPICS}, ArrivingSummaries(spark, lake_root), []
     for day in sorted({day for name in TOPICS for day in staged.days(name)}):
         load = summaries.take(arrived, day)

@@ -309,7 +309,8 @@ def daily_backfill(spark: SparkSession, root: str, start="2026-08-01", end="2026
 
 def late_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     """The feed taken arrival day by arrival day; what each day added and did to the dates it touched."""
-    return arrivals.refresh(spark, _checked(spark, root), scratch_path(spark, "lake"))
+    lake_root = scratch_path(spark, "lake")
+    return arrivals.refresh(spark, ingest.stored_log(Landed(spark, root).feed, lake_root), lake_root)
 
 
 # --- warehouse loads --------------------------------------------------------

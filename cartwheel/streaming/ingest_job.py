@@ -2,19 +2,16 @@
 
 Two hops, each query with its own checkpoint:
 
-1. From the log (``feed``): validate once per topic and land valid events,
-   still nested, in the hour-partitioned raw tables; route every invalid
-   record to the dead-letter sink. The dead-letter query also *observes*
-   per-batch ingest counts (valid activity, valid purchases, errors) without
-   an extra pass.
-2. From the raw tables (file-sink folders, read as streams through their
-   commit logs, so each trigger sees whole upstream batches in order): enrich
-   into the processed ``user_activity``, ``purchases`` and ``order_items``
-   tables, and aggregate paid sales per 5 minutes and activity per 10 minutes
-   behind a 5-minute event-time watermark, appended once each window is final.
-
-Parsing and validating JSON is the expensive step; it runs once per record
-per topic in hop 1 instead of once per downstream query.
+1. From the log (``feed``): parse and check every record once, into the checked log (see
+   ``plans.ingest``).
+2. From the checked log (a file-sink folder, read as a stream through its commit log, so each
+   trigger sees whole upstream batches in order): land valid events, still nested, in the
+   hour-partitioned raw tables; route every invalid record to the dead-letter sink; enrich into
+   the processed ``user_activity``, ``purchases`` and ``order_items`` tables; and aggregate paid
+   sales per 5 minutes and activity per 10 minutes behind a 5-minute event-time watermark,
+   appended once each window is final.
+
+Ingest counts are read from the checked log, so they hold after any number of restarts.
 
 Every sink is a Parquet file sink: its commit log makes a replayed batch a
 no-op, so stopping and restarting with the same checkpoints writes nothing
@@ -29,15 +26,14 @@ them are emitted; its own window never closes and never shows in the output.
 from __future__ import annotations
 
 import threading
-from dataclasses import dataclass, field
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from ..operators import enrich, validate, windows
-from ..plans import lake
+from ..operators import enrich, windows
+from ..plans import ingest, lake
 from ..sources import schemas
 
 WATERMARK = "5 minutes"
@@ -51,47 +47,11 @@ ROW_SINKS = ("raw_activity", "user_activity", "raw_purchases", "purchases", "ord
 WINDOW_SINKS = ("sales_windows", "funnel_windows")
 
 
-@dataclass
-class IngestCounts:
-    """Totals of the ingest metrics observed on each micro-batch (one entry per batch id)."""
-    per_batch: dict = field(default_factory=dict)
-    lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
-
-    def record(self, batch_id: int, row) -> None:
-        with self.lock:
-            self.per_batch[batch_id] = (int(row["activity"] or 0), int(row["purchases"] or 0),
-                                        int(row["errors"] or 0))
-
-    def _sum(self, i: int) -> int:
-        with self.lock:
-            return sum(v[i] for v in self.per_batch.values())
-
-    @property
-    def activity(self) -> int:
-        return self._sum(0)
-
-    @property
-    def purchases(self) -> int:
-        return self._sum(1)
-
-    @property
-    def errors(self) -> int:
-        return self._sum(2)
-
-    @property
-    def total(self) -> int:
-        return self.activity + self.purchases
-
-    @property
-    def batches(self) -> int:
-        return len(self.per_batch)
-
-
 class _IngestListener(StreamingQueryListener):
-    """Collects, per query and batch id, the observed ingest metrics and late-row drops."""
+    """Collects the late rows that each query dropped, per batch id."""
 
-    def __init__(self, prefix: str, counts: IngestCounts):
-        self.prefix, self.counts = prefix, counts
+    def __init__(self, prefix: str):
+        self.prefix = prefix
         self.dropped: dict[tuple[str, int], int] = {}
         self.lock = threading.Lock()
 
@@ -106,8 +66,6 @@ class _IngestListener(StreamingQueryListener):
         if not name.startswith(self.prefix):
             return
         short = name[len(self.prefix) + 1:]
-        if short == "dead_letters" and "ingest" in progress.observedMetrics:
-            self.counts.record(progress.batchId, progress.observedMetrics["ingest"])
         late = sum(int(op.numRowsDroppedByWatermark or 0) for op in progress.stateOperators)
         with self.lock:
             self.dropped[(short, progress.batchId)] = late
@@ -157,7 +115,6 @@ class IngestJob:
         self.triggers = {"rows": ROW_TRIGGER, "sales_windows": SALES_TRIGGER,
                          "funnel_windows": FUNNEL_TRIGGER, **(triggers or {})}
         self.available_now = available_now
-        self.counts = IngestCounts()
         self.queries: dict[str, StreamingQuery] = {}
         self._listener = None
         self._registered = False
@@ -167,7 +124,7 @@ class IngestJob:
     def path(self, sink: str) -> str:
         rel = {"raw_activity": lake.RAW[schemas.TOPIC_ACTIVITY],
                "raw_purchases": lake.RAW[schemas.TOPIC_PURCHASES],
-               "dead_letters": "dead_letters", "sales_windows": "windows/sales",
+               "checked_log": "checked_log", "dead_letters": "dead_letters", "sales_windows": "windows/sales",
                "funnel_windows": "windows/funnel", **lake.PROCESSED}[sink]
         return f"{self.out_root}/{rel}"
 
@@ -175,37 +132,15 @@ class IngestJob:
         return f"{self.checkpoint_root}/_control/{topic}"
 
     # ---- query definitions ------------------------------------------------
-    def _checked(self, topic: str | None) -> DataFrame:
-        records = self.source if topic is None else self.source.where(F.col("topic") == topic)
-        return validate.with_errors(validate.parse(records))
-
-    def _raw(self, topic: str) -> DataFrame:
-        valid = validate.decode(self._checked(topic).where(F.col("is_valid")), topic)
-        return lake.with_raw_partitions(valid.drop("errors", "is_valid", "broker_ts"))
-
-    def _dead_letters(self) -> DataFrame:
-        valid, topic = F.col("is_valid"), F.col("topic")
-        observed = self._checked(None).observe(
-            "ingest",
-            F.count_if(valid & (topic == schemas.TOPIC_ACTIVITY)).alias("activity"),
-            F.count_if(valid & (topic == schemas.TOPIC_PURCHASES)).alias("purchases"),
-            F.count_if(~valid).alias("errors"))
-        return validate.dead_letters(observed)
-
-    def _raw_stream(self, topic: str) -> DataFrame:
-        fields = schemas.ACTIVITY_LANDED if topic == schemas.TOPIC_ACTIVITY else schemas.PURCHASE_LANDED
-        schema = T.StructType(fields.fields + [T.StructField(n, T.IntegerType())
-                                               for n in lake.RAW_PARTITIONS])
-        sink = "raw_activity" if topic == schemas.TOPIC_ACTIVITY else "raw_purchases"
-        return self.spark.readStream.schema(schema).parquet(self.path(sink))
+    def _log(self) -> DataFrame:
+        return self.spark.readStream.schema(ingest.CHECKED_LOG).parquet(self.path("checked_log"))
 
     def _control_stream(self, topic: str) -> DataFrame:
         schema = schemas.ACTIVITY_LANDED if topic == schemas.TOPIC_ACTIVITY else schemas.PURCHASE_LANDED
         return self.spark.readStream.schema(schema).parquet(self.control_path(topic))
 
     def _windows_input(self, topic: str) -> DataFrame:
-        raw = self._raw_stream(topic).drop(*lake.RAW_PARTITIONS)
-        both = raw.unionByName(self._control_stream(topic))
+        both = ingest.events_of(self._log(), topic).unionByName(self._control_stream(topic))
         enriched = (enrich.enrich_activity(both) if topic == schemas.TOPIC_ACTIVITY
                     else enrich.enrich_purchases(both))
         return enriched.withWatermark("event_ts", WATERMARK)
@@ -230,20 +165,18 @@ class IngestJob:
         self.queries[name] = writer.start()
 
     def start_log_hop(self) -> None:
-        """Hop 1: raw tables and dead letters from the log."""
-        self._start("raw_activity", self._raw(schemas.TOPIC_ACTIVITY), lake.RAW_PARTITIONS)
-        self._start("raw_purchases", self._raw(schemas.TOPIC_PURCHASES), lake.RAW_PARTITIONS)
-        self._start("dead_letters", self._dead_letters())
+        """Hop 1: the checked log."""
+        self._start("checked_log", ingest.checked_log(self.source))
 
     def start_table_hop(self) -> None:
-        """Hop 2: processed tables and windowed aggregates from the raw tables."""
+        """Hop 2: raw and processed tables, dead letters and windowed aggregates from the checked log."""
         if lake.exists(self.spark, self.control_path(schemas.TOPIC_ACTIVITY) + "/_SUCCESS"):
             raise ValueError("this replay was finished: its windows are closed and would drop every further event")
-        self._mkdirs(self.path("raw_activity"), self.path("raw_purchases"),
-                     self.control_path(schemas.TOPIC_ACTIVITY),
-                     self.control_path(schemas.TOPIC_PURCHASES))
-        activity = self._raw_stream(schemas.TOPIC_ACTIVITY).drop(*lake.RAW_PARTITIONS)
-        purchases = self._raw_stream(schemas.TOPIC_PURCHASES).drop(*lake.RAW_PARTITIONS)
+        self._mkdirs(self.control_path(schemas.TOPIC_ACTIVITY), self.control_path(schemas.TOPIC_PURCHASES))
+        activity, purchases = (ingest.events_of(self._log(), topic) for topic in (schemas.TOPIC_ACTIVITY, schemas.TOPIC_PURCHASES))
+        self._start("raw_activity", lake.with_raw_partitions(activity), lake.RAW_PARTITIONS)
+        self._start("raw_purchases", lake.with_raw_partitions(purchases), lake.RAW_PARTITIONS)
+        self._start("dead_letters", ingest.dead_letters_of(self._log()))
         enriched_p = enrich.enrich_purchases(purchases)
         self._start("user_activity", enrich.enrich_activity(activity), lake.PROCESSED_PARTITIONS)
         self._start("purchases", enriched_p, lake.PROCESSED_PARTITIONS)
@@ -257,28 +190,36 @@ class IngestJob:
 
     def listen(self) -> None:
         if self._listener is None:
-            self._listener = _IngestListener(self._tag, self.counts)
+            self._listener = _IngestListener(self._tag)
         if not self._registered:
             self.spark.streams.addListener(self._listener)
             self._registered = True
 
     def start(self) -> "IngestJob":
         self.listen()
-        self._mkdirs(self.path("raw_activity"), self.path("raw_purchases"))
+        self._mkdirs(self.path("checked_log"))
         self.start_log_hop()
-        if self.available_now:  # the second hop ends with what the raw tables hold by then
+        if self.available_now:  # the second hop ends with what the checked log holds by then
             self.drain()
         self.start_table_hop()
         return self
 
     def await_any(self, timeout: float | None = None) -> None:
-        """Block until any query ends (the job ends when one of its queries ends)."""
-        self.spark.streams.awaitAnyTermination(timeout)
+        """Block until any query of this job ends (the job ends when one of its queries ends)."""
+        end = None if timeout is None else time.monotonic() + timeout
+        while all(q.isActive for q in self.queries.values()) and (end is None or time.monotonic() < end):
+            time.sleep(0.5)
+        for q in self.queries.values():
+            if q.exception():
+                raise q.exception()
+
+    def counts(self) -> DataFrame:
+        """Valid activity, valid purchases and invalid records so far, restarts included."""
+        return ingest.counts_of(self.spark.read.schema(ingest.CHECKED_LOG).parquet(self.path("checked_log")))
 
     def drain(self, names=None) -> None:
         """Process everything currently available, hop 1 before hop 2."""
-        order = [n for n in ("raw_activity", "raw_purchases", *ROW_SINKS, *WINDOW_SINKS) if n in self.queries]
-        for n in dict.fromkeys(order):
+        for n in [n for n in ("checked_log", *ROW_SINKS, *WINDOW_SINKS) if n in self.queries]:
             if names is None or n in names:
                 q = self.queries[n]
                 if self.available_now:
@@ -303,7 +244,7 @@ class IngestJob:
                 self.queries[n].processAllAvailable()
 
     def collect_progress(self) -> None:
-        """Fold the queries' recent progress into the totals (events arrive asynchronously)."""
+        """Fold the queries' recent progress into the dropped rows (events arrive asynchronously)."""
         if self._listener is None:
             return
         for q in self.queries.values():

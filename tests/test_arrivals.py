@@ -53,7 +53,7 @@ def test_late_and_repeated_arrivals(spark, scratch):
 
 
 def test_refreshed_tables_equal_the_summaries_of_all_first_arrivals(spark, sf0001, scratch):
-    checked = ingest.validated(Landed(spark, sf0001).feed)
+    checked = ingest.stored_log(Landed(spark, sf0001).feed, scratch)
     rows = arrivals.refresh(spark, checked, scratch).collect()
     assert len({(r.arrival_date, r.date) for r in rows}) == len(rows) > 0
     first = {name: dedup.first_copy(arrivals.valid_arrivals(checked, topic), order=arrivals.FIRST)
