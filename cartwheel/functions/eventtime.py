@@ -30,12 +30,7 @@ def date_key(date: Column) -> Column:
 
 
 def since(date_col: str, as_of, days: int) -> Column:
-    """``date >= as_of - days`` (no upper bound), as the reports define their windows.
-
-    When the frame comes from the date-partitioned lake, the same bound is also
-    stated on the ``year``/``month``/``day`` partition columns by
-    ``lake.prune_since``; on landed tables it is a plain filter.
-    """
+    """``date >= as_of - days`` (no upper bound), as the reports define their windows."""
     return F.col(date_col) >= F.date_sub(F.lit(as_of).cast("date"), days)
 
 

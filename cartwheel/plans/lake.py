@@ -39,8 +39,9 @@ def path_of(root: str, rel: str) -> str:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by, mode: str = "append") -> None:
+    """Write rows by partition; ``overwrite`` replaces the whole table, partitions without new rows included."""
     (df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by).write.mode(mode)
-     .partitionBy(*partition_by).parquet(path))
+     .option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path))
 
 
 def with_raw_partitions(events: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from ..functions import eventtime, money
 from ..operators import dedup, enrich, lateness, quality, validate, warehouse, windows
 from ..session import scratch_path
 from ..sources import landed, schemas
-from . import arrivals, catalog, daily, ingest, journeys, lake, publish, reports
+from . import arrivals, catalog, daily, flow, ingest, journeys, lake, publish, reports
 from .frames import Landed, dedup_order_lines
 
 AS_OF = reports.DEFAULT_AS_OF
@@ -383,6 +383,11 @@ def report_suite(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return spark.createDataFrame(rows, "report string, rows bigint")
 
 
+def feed_to_reports_job(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """The fourteen reports from the raw feed, answered from stored tables alone."""
+    return flow.feed_to_reports(Landed(spark, root).feed, scratch_path(spark, "flow"), as_of)
+
+
 # --- lateness audit ---------------------------------------------------------
 
 def late_arrivals(spark: SparkSession, root: str, delay_seconds: int = 300) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Each report is a function of enriched frames (or curated summaries) and an
 ``as_of`` date that replaces "today", so results are reproducible. Frames
-may come straight from the landed tables or from the date-partitioned lake;
-``lake.prune_since`` adds partition predicates in the latter case.
+may come straight from the landed tables or from the date-partitioned lake,
+where the date bounds choose the folders that are read (see ``flow``).
 
 Large inputs are aggregated *before* they are joined: a report that needs a
 user's segment first reduces the orders to one row per user, and top-k
@@ -231,14 +231,7 @@ def month_over_month(daily_sales: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
                       money.pct(c("_mtd") - c("_prev"), c("_prev")).alias("mom_growth_pct"))
 
 
-def top_customers(orders: DataFrame, activity: DataFrame, as_of=DEFAULT_AS_OF, days: int = 90,
-                  k: int = 100) -> DataFrame:
-    """The k buyers with the highest paid spend (``orders`` is fact_orders).
-
-    Spend is ranked per user first; only the k winners are then described
-    from the activity stream, through a broadcast of exactly k ids, so the
-    user dimension is never built for everyone.
-    """
+def _top_spenders(orders: DataFrame, as_of, days: int, k: int) -> DataFrame:
     per_user = (orders.where(rules.is_paid(c("payment_status")) & since("order_date", as_of, days))
                 .groupBy("user_id")
                 .agg(F.count_distinct("order_id").alias("order_count"),
@@ -249,18 +242,37 @@ def top_customers(orders: DataFrame, activity: DataFrame, as_of=DEFAULT_AS_OF, d
     checkpoint_root(orders.sparkSession)
     # k rows, used twice (as the result and as the ids to describe): checkpointed so
     # the spend ranking over all orders runs once.
-    winners = (per_user.orderBy(c("total_spend").desc_nulls_last(), c("user_id").asc_nulls_first())
-               .limit(k).checkpoint())
-    ids = winners.select("user_id").where(c("user_id").isNotNull())
-    described = warehouse.dim_user(activity.join(F.broadcast(ids), "user_id", "left_semi"))
-    out = winners.join(F.broadcast(described.select("user_id", "user_segment", "country_code")),
-                       "user_id", "left")
+    return (per_user.orderBy(c("total_spend").desc_nulls_last(), c("user_id").asc_nulls_first())
+            .limit(k).checkpoint())
+
+
+def _described(winners: DataFrame, users: DataFrame) -> DataFrame:
+    out = winners.join(F.broadcast(users.select("user_id", "user_segment", "country_code")), "user_id", "left")
     return (out.select("user_id", "user_segment", "country_code", "order_count", "total_spend",
                        "avg_order_value", "first_order_date", "last_order_date",
                        F.datediff("last_order_date", "first_order_date").alias("customer_lifespan_days"))
             .orderBy(c("total_spend").desc_nulls_last(), c("user_id").asc_nulls_first()))
 
 
+def top_customers(orders: DataFrame, activity: DataFrame, as_of=DEFAULT_AS_OF, days: int = 90,
+                  k: int = 100) -> DataFrame:
+    """The k buyers with the highest paid spend (``orders`` is fact_orders).
+
+    Spend is ranked per user first; only the k winners are then described
+    from the activity stream, through a broadcast of exactly k ids, so the
+    user dimension is never built for everyone.
+    """
+    winners = _top_spenders(orders, as_of, days, k)
+    ids = winners.select("user_id").where(c("user_id").isNotNull())
+    return _described(winners, warehouse.dim_user(activity.join(F.broadcast(ids), "user_id", "left_semi")))
+
+
+def top_customers_of(orders: DataFrame, users: DataFrame, as_of=DEFAULT_AS_OF, days: int = 90, k: int = 100) -> DataFrame:
+    """The same report with a stored user dimension."""
+    winners = _top_spenders(orders, as_of, days, k)
+    return _described(winners, users.join(F.broadcast(winners.select("user_id")), "user_id", "left_semi"))
+
+
 def category_share(category_performance: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """Category revenue with its share of the total and its mean daily discount."""
     per_cat = (category_performance.where(since("date", as_of, days))

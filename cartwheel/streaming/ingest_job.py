@@ -260,6 +260,11 @@ class IngestJob:
             self.spark.streams.removeListener(self._listener)
             self._registered = False
 
+    def open_groups(self) -> dict[str, int]:
+        """Groups of windows that are still open, for each window query."""
+        last = {n: self.queries[n].lastProgress for n in WINDOW_SINKS}
+        return {n: sum(op.numRowsTotal for op in progress.stateOperators) if progress else 0 for n, progress in last.items()}
+
     def dropped_by_watermark(self) -> dict[str, int]:
         """Rows each window query dropped as too late, as the engine reports them."""
         seen = self._listener.dropped if self._listener else {}
