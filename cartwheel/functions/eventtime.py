@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,3 +40,17 @@ def in_month_of(date_col: str, as_of, months_back: int = 0) -> Column:
     """Rows whose date lies in the calendar month of ``as_of`` (or ``months_back`` earlier)."""
     anchor = F.add_months(F.trunc(F.lit(as_of).cast("date"), "month"), -months_back)
     return F.trunc(F.col(date_col), "month") == anchor
+
+
+def text_between(as_of, days: int | None = None) -> Column:
+    """A bound on the wire text of event times that ``since(as_of, days)`` allows, or ``in_month_of(as_of)`` without days.
+
+    It is a day wider, since the text has the local date of its offset. Unlike a bound on the parsed
+    time, it lets Parquet skip row groups.
+    """
+    day, text = dt.date.fromisoformat(str(as_of)), F.col("timestamp")
+    if days is not None:
+        return text >= str(day - dt.timedelta(days=days + 1))
+    first = day.replace(day=1)
+    after = (first + dt.timedelta(days=32)).replace(day=2)
+    return (text >= str(first - dt.timedelta(days=1))) & (text < str(after))

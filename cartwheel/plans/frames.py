@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import curated, dedup, enrich
 from ..session import use_utc
@@ -17,20 +18,24 @@ from ..sources import landed
 
 
 class Landed:
-    """Derived frames over the landed tables in ``root``."""
+    """Derived frames over the landed tables in ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``bound`` is a condition on the landed rows that a report's dates imply; its row groups alone are read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, bound: Column | None = None):
         use_utc(spark)
         self.spark, self.root = spark, root
+        self.bound = F.lit(True) if bound is None else bound
 
     # raw wire tables
     @cached_property
     def activity_raw(self) -> DataFrame:
-        return landed.read_activity(self.spark, self.root)
+        return landed.read_activity(self.spark, self.root).where(self.bound)
 
     @cached_property
     def purchases_raw(self) -> DataFrame:
-        return landed.read_purchases(self.spark, self.root)
+        return landed.read_purchases(self.spark, self.root).where(self.bound)
 
     @cached_property
     def feed(self) -> DataFrame:

@@ -91,46 +91,54 @@ def approx_daily_uniques(spark: SparkSession, root: str) -> DataFrame:
 
 # --- reports ----------------------------------------------------------------
 
+def _recent(spark: SparkSession, root: str, as_of, days: int) -> Landed:
+    return Landed(spark, root, eventtime.text_between(as_of, days))
+
+
+def _of_month(spark: SparkSession, root: str, as_of) -> Landed:
+    return Landed(spark, root, eventtime.text_between(as_of))
+
+
 def daily_revenue_trend(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    return reports.daily_revenue_trend(Landed(spark, root).purchases, as_of)
+    return reports.daily_revenue_trend(_recent(spark, root, as_of, 30).purchases, as_of)
 
 
 def top_products(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    return reports.top_products(Landed(spark, root).lines, as_of)
+    return reports.top_products(_of_month(spark, root, as_of).lines, as_of)
 
 
 def conversion_funnel(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    return reports.conversion_funnel(Landed(spark, root).activity, as_of)
+    return reports.conversion_funnel(_recent(spark, root, as_of, 7).activity, as_of)
 
 
 def revenue_by_device_channel(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    t = Landed(spark, root)
-    return reports.revenue_by_device_channel(t.purchases, t.activity, as_of)
+    orders = _recent(spark, root, as_of, 14).purchases
+    return reports.revenue_by_device_channel(orders, Landed(spark, root).activity, as_of)
 
 
 def customer_segments(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    t = Landed(spark, root)
-    return reports.customer_segments(t.purchases, warehouse.dim_user(t.activity), as_of)
+    orders = _recent(spark, root, as_of, 30).purchases
+    return reports.customer_segments(orders, warehouse.dim_user(Landed(spark, root).activity), as_of)
 
 
 def payment_methods(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    return reports.payment_methods(Landed(spark, root).purchases, as_of)
+    return reports.payment_methods(_recent(spark, root, as_of, 7).purchases, as_of)
 
 
 def geo_revenue(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    return reports.geo_revenue(Landed(spark, root).purchases, as_of)
+    return reports.geo_revenue(_of_month(spark, root, as_of).purchases, as_of)
 
 
 def hourly_traffic(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    return reports.hourly_traffic(Landed(spark, root).activity, as_of)
+    return reports.hourly_traffic(_recent(spark, root, as_of, 2).activity, as_of)
 
 
 def coupon_effectiveness(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    return reports.coupon_effectiveness(Landed(spark, root).purchases, as_of)
+    return reports.coupon_effectiveness(_recent(spark, root, as_of, 30).purchases, as_of)
 
 
 def ab_test_results(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    return reports.ab_test_results(Landed(spark, root).activity, as_of)
+    return reports.ab_test_results(_recent(spark, root, as_of, 14).activity, as_of)
 
 
 def revenue_growth(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:

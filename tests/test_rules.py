@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions import eventtime, money, rules
 from cartwheel.operators import enrich
+from cartwheel.plans import queries
 
 from .rows import activity_df, purchase_df
 
@@ -95,3 +96,22 @@ def test_amounts_too_large_for_their_type_are_errors(spark):
     assert df.select(money.to_cents(F.col("x"), 14)).first()[0] == Decimal("150000000000.00")
     with pytest.raises(ArithmeticException):
         df.select(money.to_cents(F.col("x"), 12)).collect()
+
+
+def test_text_bounds_hold_every_event_of_their_dates(spark):
+    # Made up: hours around the edges of the window and of the month, in the widest offsets.
+    texts = [f"2024-{day}T{hour}:30:00{offset}" for day in ("02-27", "02-28", "02-29", "03-01", "03-02", "03-31", "04-01", "04-02")
+             for hour in ("00", "12", "23") for offset in ("Z", "+14:00", "-12:00")]
+    df = spark.createDataFrame([(t,) for t in texts], "timestamp string").withColumn(
+        "date", F.to_date(eventtime.event_time(F.col("timestamp"))))
+    for wanted, bound in ((eventtime.since("date", "2024-03-08", 7), eventtime.text_between("2024-03-08", 7)),
+                          (eventtime.in_month_of("date", "2024-03-08"), eventtime.text_between("2024-03-08"))):
+        assert 0 < df.where(wanted).count() == df.where(wanted & bound).count() < df.where(bound).count() < len(texts)
+
+
+def test_reports_let_parquet_skip_rows_by_date(spark, sf0001):
+    for name, bound in (("payment_methods", "GreaterThanOrEqual(timestamp,2026-11-22)"), ("top_products", "LessThan(timestamp,2026-12-02)")):
+        spark.conf.set("spark.sql.maxMetadataStringLength", "5000")
+        plan = getattr(queries, name)(spark, sf0001)._jdf.queryExecution().toString()
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+        assert bound in plan
