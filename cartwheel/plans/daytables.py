@@ -5,19 +5,14 @@ Layout under a root::
     <table>/load=<id>/date=<day>/*.parquet   one folder for each load, never written again
     _versions/<number>.json                  which load each day of each table is read from
 
-A load writes its rows to new folders, all tables side by side, and then publishes one small file with
-the next number. Readers take the file with the highest number. So they see a load in all tables or
-in none, also while it runs, after it broke off, and when it removes a day's last rows. Readers that
-have started keep the folders they know. Old folders stay until the storage's own rules remove them.
-
-Of two loads that end at once, one takes the number and the other goes on top of it. A local disk
-can't promise that; there, run one load after the other.
+A load writes its rows to new folders, all tables side by side, and then publishes a new version (see
+``versions``). So readers see it in all tables or in none, also while it runs, after it broke off, and
+when it removes a day's last rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -26,62 +21,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from . import lake
+from .versions import Versions, write_partitioned
 
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
-class DayTables:
+class DayTables(Versions):
     """The tables of one root. ``column`` is their partition column, a date."""
 
     def __init__(self, spark: SparkSession, root: str, column: str = "date"):
-        self.spark, self.root, self.column = spark, root.rstrip("/"), column
-
-    # ---- versions -----------------------------------------------------------
-    def _path(self, *names: str):
-        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join([self.root, *names]))
-
-    def _files(self, path) -> list:
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return [status.getPath() for status in fs.listStatus(path)] if fs.exists(path) else []
-
-    def current(self) -> tuple[int, dict]:
-        """The number of the version that readers use, and its tables: schema, and load by day."""
-        names = [p.getName() for p in self._files(self._path("_versions"))]
-        numbers = [int(name[:-len(".json")]) for name in names if name[0].isdigit()]
-        if not numbers:
-            return 0, {}
-        path = self._path("_versions", f"{max(numbers):012}.json")
-        stream = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).open(path)
-        try:
-            return max(numbers), json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-        finally:
-            stream.close()
-
-    def _publish(self, number: int, tables: dict) -> bool:
-        """Make a version the current one in a single step; False if another load has taken its number."""
-        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
-        draft, final = self._path("_versions", f"_{uuid.uuid4().hex}.json"), self._path("_versions", f"{number:012}.json")
-        stream = draft.getFileSystem(conf).create(draft, False)
-        stream.write(bytearray(json.dumps(tables).encode()))
-        stream.close()
-        plain = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
-        fs = draft.getFileSystem(conf)
-        try:
-            jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(
-                fs.makeQualified(draft), fs.makeQualified(final), plain)
-        except Exception as error:
-            if "FileAlreadyExists" in str(error):
-                return False
-            raise
-        return True
+        super().__init__(spark, root)
+        self.column = column
 
     # ---- loads --------------------------------------------------------------
     def _write(self, name: str, df: DataFrame, load: str) -> list[str]:
         """Write a table's new rows; returns the days that have any."""
-        lake.write_partitioned(df, f"{self.root}/{name}/load={load}", [self.column], "error")
+        write_partitioned(df, f"{self.root}/{name}/load={load}", [self.column], "error")
         start = f"{self.column}="
-        return [p.getName()[len(start):] for p in self._files(self._path(name, f"load={load}")) if p.getName().startswith(start)]
+        return [found[len(start):] for found in self.names_in(name, f"load={load}") if found.startswith(start)]
 
     def replace(self, tables: dict[str, DataFrame], days: Iterable | None = None) -> str:
         """Replace some days of some tables, or the whole tables, as one change; returns the load's id.
@@ -95,14 +52,15 @@ class DayTables:
         with ThreadPoolExecutor(max_workers=len(tables)) as pool:
             written = {name: pool.submit(self._write, name, df, load) for name, df in tables.items()}
             written = {name: future.result() for name, future in written.items()}
-        published = False
-        while not published:  # again on top of the other load, if one came first
-            number, now = self.current()
+        gone = None if days is None else set(map(str, days))
+
+        def loaded(now: dict) -> dict:
             for name, df in tables.items():
-                gone = None if days is None else set(map(str, days))
                 kept = {} if gone is None or name not in now else {d: l for d, l in now[name]["loads"].items() if d not in gone}
-                now[name] = {"schema": json.loads(df.schema.json()), "loads": kept | dict.fromkeys(written[name], load)}
-            published = self._publish(number + 1, now)
+                now[name] = {"schema": df.schema.jsonValue(), "loads": kept | dict.fromkeys(written[name], load)}
+            return now
+
+        self.change(loaded)
         return load
 
     # ---- readers ------------------------------------------------------------

@@ -107,7 +107,6 @@ def replay(feed: DataFrame, root: str) -> dict[str, str]:
                                    enrich.enrich_purchases(events_of(log, schemas.TOPIC_PURCHASES)), root)}
 
 
-def sink_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+def sink_counts(spark: SparkSession, sinks: dict[str, DataFrame]) -> DataFrame:
     """One row per row-level sink with the rows it holds."""
-    rows = [(name, spark.read.parquet(paths[name]).count()) for name in SINKS]
-    return spark.createDataFrame(rows, "sink string, rows bigint")
+    return spark.createDataFrame([(name, sinks[name].count()) for name in SINKS], "sink string, rows bigint")

@@ -7,10 +7,6 @@ Layout under a lake root::
     processed/order_items                      by year/month/day/category
     curated                                    three daily summaries by date (see ``daytables``)
     dead_letters                               rejected log records
-
-Writers ask for a *rebalance* on the partition columns: adaptive execution
-then sends each partition value to few tasks (few files per folder) while
-splitting a hot hour or day across several tasks instead of one.
 """
 
 from __future__ import annotations
@@ -23,6 +19,8 @@ from pyspark.sql import functions as F
 from ..functions import eventtime
 from ..operators import enrich
 from ..sources import schemas
+from .streamtable import StreamTable
+from .versions import write_partitioned
 
 RAW_PARTITIONS = ("year", "month", "day", "hour")
 PROCESSED_PARTITIONS = ("year", "month", "day")
@@ -38,12 +36,6 @@ def path_of(root: str, rel: str) -> str:
     return f"{root.rstrip('/')}/{rel}"
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by, mode: str = "append") -> None:
-    """Write rows by partition; ``overwrite`` replaces the whole table, partitions without new rows included."""
-    (df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by).write.mode(mode)
-     .option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path))
-
-
 def with_raw_partitions(events: DataFrame) -> DataFrame:
     """Wire fields plus the UTC year/month/day/hour of event time (NULL when unparsable)."""
     ts = eventtime.event_time(F.col("timestamp"))
@@ -113,9 +105,17 @@ def _derive_schema(spark: SparkSession, name: str):
 
 
 def read_processed(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A processed table, written in batch or by a stream."""
+    if exists(spark, path_of(root, f"{PROCESSED[name]}/_versions")):
+        return stream_table(spark, root, name).read(processed_schema(spark, name))
     return read_partitioned(spark, path_of(root, PROCESSED[name]), processed_schema(spark, name))
 
 
+def stream_table(spark: SparkSession, root: str, name: str) -> StreamTable:
+    """A processed table that a stream writes."""
+    return StreamTable(spark, path_of(root, PROCESSED[name]), _PROCESSED_PARTITIONS[name])
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

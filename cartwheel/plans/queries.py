@@ -253,7 +253,7 @@ def land_raw(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_batch_backfill(spark: SparkSession, root: str) -> DataFrame:
     paths = ingest.replay(Landed(spark, root).feed, scratch_path(spark, "backfill"))
-    return ingest.sink_counts(spark, paths)
+    return ingest.sink_counts(spark, {name: spark.read.parquet(path) for name, path in paths.items()})
 
 
 def event_publish_job(spark: SparkSession, root: str) -> DataFrame:

@@ -13,9 +13,9 @@ Two hops, each query with its own checkpoint:
 
 Ingest counts are read from the checked log, so they hold after any number of restarts.
 
-Every sink is a Parquet file sink: its commit log makes a replayed batch a
-no-op, so stopping and restarting with the same checkpoints writes nothing
-twice and loses nothing.
+The processed tables take each micro-batch as a load (see ``plans.streamtable``), the other sinks
+are Parquet file sinks. In both, a replayed batch is a no-op, so stopping and restarting with the
+same checkpoints writes nothing twice and loses nothing.
 
 A bounded replay (backfill, test) ends with ``finish()``: it appends one end
 marker per topic, far in the future, to a control folder the window queries
@@ -30,7 +30,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 from ..operators import enrich, windows
 from ..plans import ingest, lake
@@ -128,6 +128,12 @@ class IngestJob:
                "funnel_windows": "windows/funnel", **lake.PROCESSED}[sink]
         return f"{self.out_root}/{rel}"
 
+    def read(self, sink: str) -> DataFrame:
+        """What a sink holds."""
+        if sink in lake.PROCESSED:
+            return lake.stream_table(self.spark, self.out_root, sink).read()
+        return self.spark.read.parquet(self.path(sink))
+
     def control_path(self, topic: str) -> str:
         return f"{self.checkpoint_root}/_control/{topic}"
 
@@ -160,6 +166,15 @@ class IngestJob:
                   .outputMode("append"))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        self._run(name, writer, trigger_key)
+
+    def _start_table(self, name: str, df: DataFrame) -> None:
+        """Append to a processed table, whose files can be merged while the stream runs."""
+        table = lake.stream_table(self.spark, self.out_root, name)
+        self._run(name, df.writeStream.queryName(f"{self._tag}_{name}")
+                  .option("checkpointLocation", f"{self.checkpoint_root}/{name}").foreachBatch(table.append), "rows")
+
+    def _run(self, name: str, writer: DataStreamWriter, trigger_key: str) -> None:
         writer = (writer.trigger(availableNow=True) if self.available_now
                   else writer.trigger(processingTime=self.triggers[trigger_key]))
         self.queries[name] = writer.start()
@@ -178,9 +193,9 @@ class IngestJob:
         self._start("raw_purchases", lake.with_raw_partitions(purchases), lake.RAW_PARTITIONS)
         self._start("dead_letters", ingest.dead_letters_of(self._log()))
         enriched_p = enrich.enrich_purchases(purchases)
-        self._start("user_activity", enrich.enrich_activity(activity), lake.PROCESSED_PARTITIONS)
-        self._start("purchases", enriched_p, lake.PROCESSED_PARTITIONS)
-        self._start("order_items", lake.order_items_table(enriched_p), lake.ITEMS_PARTITIONS)
+        self._start_table("user_activity", enrich.enrich_activity(activity))
+        self._start_table("purchases", enriched_p)
+        self._start_table("order_items", lake.order_items_table(enriched_p))
         self._start("sales_windows",
                     windows.sales_windows(self._windows_input(schemas.TOPIC_PURCHASES),
                                           distinct="set"), trigger_key="sales_windows")
