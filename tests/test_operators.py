@@ -44,13 +44,13 @@ def test_bounce_rate_can_exceed_one(spark):
 
 
 def test_sales_window_boundary(spark):
-    p = purchase_df(spark, [dict(timestamp="2024-03-15T14:35:00+00:00")])
+    p = purchase_df(spark, [dict(timestamp="2024-03-15T06:35:00+00:00")])
     row = windows.sales_windows(enrich.enrich_purchases(p)).first()
-    assert row.window_start == dt.datetime(2024, 3, 15, 14, 35)
+    assert row.window_start == dt.datetime(2024, 3, 15, 6, 35)
 
 
 def test_checkout_join_counts_order_once_per_checkout(spark):
-    p = purchase_df(spark, [dict(order_total=100.0, timestamp="2024-03-15T14:31:55+00:00")])
+    p = purchase_df(spark, [dict(order_total=100.0, timestamp="2024-03-15T06:12:00+00:00")])
     a = activity_df(spark, [dict(event_id="c1", event_type="checkout_start"),
                             dict(event_id="c2", event_type="checkout_start")])
     row = reports.revenue_by_device_channel(enrich.enrich_purchases(p), enrich.enrich_activity(a),
@@ -93,28 +93,20 @@ def test_top_k_ties_settled_by_keys(spark):
     assert [r.product_id for r in top] == sorted(f"P{i}" for i in range(12))[:10]
 
 
-def test_worked_example_reports(spark):
+def test_shares_and_months_of_two_orders(spark):
+    # 30 of garden tools at a tenth off, 50 of lamps without discount, then 20 of garden tools at three tenths off.
     p = purchase_df(spark, [
-        dict(event_id="p1", user_id="A", session_id="s1", order_total=232.69, subtotal=226.97,
-             discount_amount=22.70, item_count=3,
-             items=[item(category="Electronics", quantity=1, discount_pct=0.10, final_price=134.99),
-                    item(product_id="P2", category="Sports", quantity=2, discount_pct=0.0,
-                         final_price=91.98)]),
-        dict(event_id="p2", user_id="C", session_id="s3", order_total=776.49, subtotal=849.99,
-             discount_amount=150.0, is_gift=True, timestamp="2024-03-15T14:33:22+00:00",
-             items=[item(category="Electronics", quantity=1, discount_pct=0.15, final_price=849.99)],
-             payment={"method": "paypal", "provider": "PayPal", "last_four": None,
-                      "transaction_id": "t2", "currency": "EUR", "status": "success"})])
+        dict(event_id="p1", order_id="X", order_total=85.5, item_count=4,
+             items=[item(category="Garden", quantity=3, discount_pct=0.1, final_price=30.0),
+                    item(product_id="P2", category="Lamps", quantity=1, discount_pct=0.0, final_price=50.0)]),
+        dict(event_id="p2", order_id="Y", order_total=20.0, timestamp="2024-02-20T08:00:00+00:00",
+             items=[item(category="Garden", quantity=1, discount_pct=0.3, final_price=20.0)])])
     ep = enrich.enrich_purchases(p)
-    lines = enrich.explode_lines(ep)
-    cat = curated.category_performance(lines)
-    share = {r.category: r for r in reports.category_share(cat, "2024-03-15").collect()}
-    assert share["Electronics"].category_revenue == 984.98
-    assert share["Electronics"].revenue_share_pct == 91.46 and share["Sports"].revenue_share_pct == 8.54
-    assert share["Electronics"].avg_discount_pct == 12.5 and share["Sports"].avg_discount_pct == 0.0
+    share = {r.category: r for r in reports.category_share(curated.category_performance(enrich.explode_lines(ep)), "2024-03-15").collect()}
+    assert [(share[c].category_revenue, share[c].revenue_share_pct, share[c].avg_discount_pct) for c in ("Garden", "Lamps")] == \
+        [(50.0, 50.0, 20.0), (50.0, 50.0, 0.0)]
     mom = reports.month_over_month(curated.daily_sales(ep), "2024-03-15").first()
-    assert (mom.mtd_revenue, mom.mtd_orders, mom.prev_month_revenue, mom.mom_growth_pct) == \
-        (1009.18, 2, None, None)
+    assert (mom.mtd_revenue, mom.mtd_orders, mom.prev_month_revenue, mom.mom_growth_pct) == (85.5, 1, 20.0, 327.5)
 
 
 def test_on_time_rule(spark):

@@ -17,14 +17,14 @@ from .rows import activity_df, purchase_df
 
 
 def test_event_time_offsets_and_junk(spark):
-    df = spark.createDataFrame([(t,) for t in ["2024-03-15T23:31:55-02:00", "junk", "",
+    df = spark.createDataFrame([(t,) for t in ["2024-03-15T23:05:10-02:00", "junk", "",
                                                "2026-02-30T01:00:00.000000+00:00",
-                                               "2024-03-15T14:23:47.381Z",
-                                               "2024-03-15 14:23:47", None]], "t string")
+                                               "2024-03-15T09:41:12.005Z",
+                                               "2024-03-15 09:41:12", None]], "t string")
     out = df.select(*eventtime.time_parts(eventtime.event_time(F.col("t")))).collect()
     assert out[0]["date"] == dt.date(2024, 3, 16) and out[0]["hour"] == 1
     assert all(r["event_ts"] is None for r in out[1:4])
-    assert out[4]["event_ts"] == dt.datetime(2024, 3, 15, 14, 23, 47, 381000)
+    assert out[4]["event_ts"] == dt.datetime(2024, 3, 15, 9, 41, 12, 5000)
     assert out[5]["event_ts"] is None and out[6]["event_ts"] is None
 
 
@@ -46,12 +46,12 @@ def test_high_value_session_three_valued(spark):
 
 def test_effective_discount_and_order_size(spark):
     df = spark.createDataFrame([(0.0, 5.0, 49.99), (-1.0, 5.0, 50.0), (None, 5.0, 200.0),
-                                (100.0, None, 500.0), (226.97, 22.70, None)],
+                                (100.0, None, 500.0), (80.0, 12.0, None)],
                                "subtotal double, discount double, total double")
     got = df.select(rules.effective_discount(F.col("discount"), F.col("subtotal")).alias("e"),
                     rules.order_size(F.col("total")).alias("s")).collect()
     assert [r.e for r in got[:4]] == [0.0, 0.0, 0.0, None]
-    assert abs(got[4].e - 0.100013) < 1e-6
+    assert abs(got[4].e - 0.15) < 1e-12
     assert [r.s for r in got] == ["small", "medium", "large", "whale", "whale"]
 
 
@@ -61,17 +61,13 @@ def test_round_half_up_on_decimal_form(spark):
     assert got == [1.01, 2.68, -1.01]
 
 
-def test_worked_example_enrichment(spark):
+def test_channel_and_session_value_of_enriched_activity(spark):
     act = activity_df(spark, [
-        dict(event_id="e1", user_id="A", session_id="s1", event_type="product_view",
-             referrer="https://www.google.example/", session_duration_sec=387,
-             page_views_in_session=8),
-        dict(event_id="e2", user_id="B", session_id="s2", event_type="search",
-             referrer="https://instagram.example/p", session_duration_sec=42, page_views_in_session=2),
-        dict(event_id="e3", user_id="A", session_id="s1", event_type="add_to_cart", referrer=None,
-             session_duration_sec=510, page_views_in_session=12)])
+        dict(event_id="e1", referrer="https://www.bing.example/q", session_duration_sec=900, page_views_in_session=6),
+        dict(event_id="e2", referrer="https://youtube.example/watch", session_duration_sec=900, page_views_in_session=5),
+        dict(event_id="e3", referrer="email_campaign", session_duration_sec=301, page_views_in_session=40, is_bounce=True)])
     got = enrich.enrich_activity(act).orderBy("event_id").select("channel", "is_high_value_session").collect()
-    assert [tuple(r) for r in got] == [("organic_search", True), ("social", False), ("direct", True)]
+    assert [tuple(r) for r in got] == [("organic_search", True), ("social", False), ("email", False)]
 
 
 def test_enriched_purchase_keeps_items_and_lifts_payment(spark):
