@@ -5,8 +5,9 @@ flavours:
 
 * ``"exact"``  - ``count(DISTINCT x)``; batch only (Spark plans it as a two-level
   aggregate with map-side combine).
-* ``"set"``    - ``size(collect_set(x))``; exact and allowed in streaming
-  aggregations, with state bounded by the watermark.
+* ``"steps"``  - exact and for streams: a first aggregate keeps one state row for
+  each distinct id of a group, a second one counts them when the window closes.
+  No state row grows with its group, and the ids of a hot group lie in many tasks.
 * ``"approx"`` - HyperLogLog++ (``approx_count_distinct``); fixed-size state per
   group whatever the window holds, and deterministic for the same input.
 """
@@ -28,8 +29,6 @@ def distinct_count(col: str, mode: str) -> Column:
     c = F.col(col)
     if mode == "exact":
         return F.count_distinct(c)
-    if mode == "set":
-        return F.size(F.collect_set(c)).cast("bigint")
     if mode == "approx":
         return F.approx_count_distinct(c, APPROX_RSD)
     raise ValueError(f"unknown distinct mode {mode!r}")
@@ -39,21 +38,47 @@ def _window_columns():
     return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
 
 
+def _in_steps(rows: DataFrame, duration: str, keys: list[str], ids: dict[str, str], measures: dict[str, Column]) -> DataFrame:
+    """Sums of ``measures`` and exact distinct counts of ``ids`` (name by column) per window and keys, in two aggregates.
+
+    Every row is dealt into one part with its measures and one for each id.
+    """
+    parts = F.array(F.struct(F.lit("").alias("name"), F.lit(None).cast("string").alias("id")),
+                    *[F.struct(F.lit(name).alias("name"), F.col(column).alias("id")) for column, name in ids.items()])
+    own = F.col("part.name") == ""
+    dealt = (rows.select("event_ts", *keys, *[value.alias(f"_{name}") for name, value in measures.items()], F.explode(parts).alias("part"))
+             .where(own | F.col("part.id").isNotNull()))
+    first = (dealt.groupBy(F.window("event_ts", duration).alias("window"), *keys, "part")
+             .agg(*[F.sum(F.when(own, F.col(f"_{name}"))).alias(name) for name in measures]))
+    return (first.groupBy(F.window(F.window_time("window"), duration).alias("window"), *keys)
+            .agg(*[F.sum(name).alias(name) for name in measures],
+                 *[F.count_if(F.col("part.name") == name).alias(name) for name in ids.values()]))
+
+
+def _present(col: str) -> Column:
+    return F.col(col).isNotNull().cast("bigint")
+
+
 def sales_windows(purchases: DataFrame, duration: str = SALES_WINDOW, distinct: str = "exact",
                   buyers_name: str = "unique_buyers") -> DataFrame:
     """Paid orders per tumbling window, country and currency."""
     c = F.col
     paid = purchases.where(rules.is_paid(c("payment_status")) & c("event_ts").isNotNull())
-    total = money.sum_exact(c("order_total"))
-    agg = (paid.groupBy(F.window("event_ts", duration).alias("window"), "country_code",
-                        "payment_currency")
-           .agg(F.count("order_id").alias("order_count"),
-                money.to_double(total).alias("total_revenue"),
-                money.to_double(money.avg_exact(c("order_total"))).alias("avg_order_value"),
-                F.sum("item_count").cast("bigint").alias("items_sold"),
-                distinct_count("user_id", distinct).alias(buyers_name)))
-    return agg.select(*_window_columns(), "country_code", "payment_currency", "order_count",
-                      "total_revenue", "avg_order_value", "items_sold", buyers_name)
+    keys = ["country_code", "payment_currency"]
+    if distinct == "steps":
+        agg = _in_steps(paid, duration, keys, {"user_id": buyers_name}, {
+            "order_count": _present("order_id"), "_total": money.exact(c("order_total")), "_totals": _present("order_total"),
+            "items_sold": c("item_count").cast("bigint")})
+        average = F.try_divide(c("_total").cast("decimal(28,6)"), c("_totals")).cast("decimal(32,10)")  # as far as avg() goes
+        agg = agg.withColumns({"total_revenue": money.to_double(c("_total")), "avg_order_value": money.to_double(average)})
+    else:
+        agg = (paid.groupBy(F.window("event_ts", duration).alias("window"), *keys)
+               .agg(F.count("order_id").alias("order_count"),
+                    money.to_double(money.sum_exact(c("order_total"))).alias("total_revenue"),
+                    money.to_double(money.avg_exact(c("order_total"))).alias("avg_order_value"),
+                    F.sum("item_count").cast("bigint").alias("items_sold"),
+                    distinct_count("user_id", distinct).alias(buyers_name)))
+    return agg.select(*_window_columns(), *keys, "order_count", "total_revenue", "avg_order_value", "items_sold", buyers_name)
 
 
 def funnel_windows(activity: DataFrame, duration: str = FUNNEL_WINDOW, distinct: str = "exact",
@@ -62,15 +87,20 @@ def funnel_windows(activity: DataFrame, duration: str = FUNNEL_WINDOW, distinct:
     c = F.col
     rows = activity.where(c("event_ts").isNotNull())
     sessions, users = f"unique_sessions{suffix}", f"unique_users{suffix}"
-    agg = (rows.groupBy(F.window("event_ts", duration).alias("window"), "event_type",
-                        "country_code", "device_type")
-           .agg(F.count("event_id").alias("event_count"),
-                distinct_count("session_id", distinct).alias(sessions),
-                distinct_count("user_id", distinct).alias(users),
-                F.avg("session_duration_sec").alias("avg_session_sec"),
-                F.count_if(c("is_bounce")).alias("bounce_count")))
-    return agg.select(*_window_columns(), "event_type", "country_code", "device_type",
-                      "event_count", sessions, users, "avg_session_sec", "bounce_count")
+    keys = ["event_type", "country_code", "device_type"]
+    if distinct == "steps":
+        agg = _in_steps(rows, duration, keys, {"session_id": sessions, "user_id": users}, {
+            "event_count": _present("event_id"), "_seconds": c("session_duration_sec").cast("double"),
+            "_timed": _present("session_duration_sec"), "bounce_count": F.coalesce("is_bounce", F.lit(False)).cast("bigint")})
+        agg = agg.withColumn("avg_session_sec", F.try_divide(c("_seconds"), c("_timed")))
+    else:
+        agg = (rows.groupBy(F.window("event_ts", duration).alias("window"), *keys)
+               .agg(F.count("event_id").alias("event_count"),
+                    distinct_count("session_id", distinct).alias(sessions),
+                    distinct_count("user_id", distinct).alias(users),
+                    F.avg("session_duration_sec").alias("avg_session_sec"),
+                    F.count_if(c("is_bounce")).alias("bounce_count")))
+    return agg.select(*_window_columns(), *keys, "event_count", sessions, users, "avg_session_sec", "bounce_count")
 
 
 def approx_sales_windows(purchases: DataFrame, duration: str = SALES_WINDOW) -> DataFrame:

@@ -198,10 +198,10 @@ class IngestJob:
         self._start_table("order_items", lake.order_items_table(enriched_p))
         self._start("sales_windows",
                     windows.sales_windows(self._windows_input(schemas.TOPIC_PURCHASES),
-                                          distinct="set"), trigger_key="sales_windows")
+                                          distinct="steps"), trigger_key="sales_windows")
         self._start("funnel_windows",
                     windows.funnel_windows(self._windows_input(schemas.TOPIC_ACTIVITY),
-                                           distinct="set"), trigger_key="funnel_windows")
+                                           distinct="steps"), trigger_key="funnel_windows")
 
     def listen(self) -> None:
         if self._listener is None:

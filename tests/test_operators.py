@@ -6,7 +6,7 @@ import datetime as dt
 
 from cartwheel.operators import curated, dedup, enrich, quality, windows
 from cartwheel.plans import reports
-from cartwheel.plans.frames import dedup_order_lines
+from cartwheel.plans.frames import Landed, dedup_order_lines
 
 from .rows import activity_df, item, purchase_df
 
@@ -49,6 +49,14 @@ def test_sales_window_boundary(spark):
     assert row.window_start == dt.datetime(2024, 3, 15, 6, 35)
 
 
+def test_windows_in_steps_equal_plain_ones(spark, sf0001):
+    t = Landed(spark, sf0001)
+    for build, frame in ((windows.sales_windows, t.purchases), (windows.funnel_windows, t.activity)):
+        want, got = build(frame), build(frame, distinct="steps")
+        assert got.dtypes == want.dtypes
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_checkout_join_counts_order_once_per_checkout(spark):
     p = purchase_df(spark, [dict(order_total=100.0, timestamp="2024-03-15T06:12:00+00:00")])
     a = activity_df(spark, [dict(event_id="c1", event_type="checkout_start"),
