@@ -4,9 +4,8 @@
 2. Every remaining document is posted under each (coordinate, value) pair of its MinHash
    signature. A posting list ties its documents to its smallest one; what hangs together
    this way is a family. All possible links lie within families.
-3. In each family the shingles that two documents share are counted on the full sets, block
-   by block, and pairs above the threshold are linked. A large family has many pairs of
-   blocks, each a small task of its own. A task reports a spanning forest, never all pairs.
+3. In each family the shingles that two documents share are counted on the full sets, block by
+   block, and pairs above the threshold are linked (see ``similar``).
 4. Documents that reach each other through links form a component; its smallest id stays.
 """
 
@@ -16,22 +15,19 @@ import hashlib
 import math
 from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.components import components
 from cartwheel.llm.shingles import Shingler, Signer
-from cartwheel.llm.tables import map_batches, slices, stored, table, texts_by_id, with_package
+from cartwheel.llm.similar import in_blocks, similar
+from cartwheel.llm.tables import map_batches, slices, stored, table, texts_by_id
 
 #: Minima in each coordinate of a signature.
 ROWS = 6
 #: How often two documents of just the least similarity agree in none of the coordinates.
 MISSED = 1 / 500_000
-#: Documents of a family that are compared with each other in one task.
-BLOCK = 96
 
 
 def coordinates(percent: int) -> int:
@@ -58,69 +54,31 @@ def signatures(docs: DataFrame, percent: int) -> DataFrame:
 
 
 def _families(signed: DataFrame) -> DataFrame:
-    """doc_id and family of all documents that share a posting list with another one."""
+    """All documents that share a posting list with another one, and their family: member, list."""
     postings = signed.select("doc_id", F.explode("signature").alias("posted"))
     heads = postings.groupBy("posted").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
     ties = postings.join(heads, "posted").where("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
     found = components(ties)
-    return (found.select(F.col("id").alias("doc_id"), F.col("component").alias("family"))
-            .unionByName(found.select(F.col("component").alias("doc_id"), F.col("component").alias("family")).distinct()))
-
-
-def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """A spanning forest of the links among some shingle sets, as pairs of their places in the list."""
-    sizes = np.array([len(s) for s in sets])
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    values, flat = np.unique(np.concatenate(sets), return_inverse=True)
-    root = np.arange(len(sets))
-    in_set = np.zeros(len(values), np.int64)
-    links = []
-    for i in range(len(sets) - 1):
-        own = flat[starts[i]:starts[i] + sizes[i]]
-        in_set[own] = 1
-        shared = np.add.reduceat(in_set[flat[starts[i + 1]:]], starts[i + 1:] - starts[i + 1])
-        in_set[own] = 0
-        for j in i + 1 + np.nonzero(100 * shared >= percent * (sizes[i] + sizes[i + 1:] - shared))[0]:
-            if root[i] != root[j]:
-                root[root == root[j]] = root[i]
-                links.append((i, j))
-    return links
-
-
-def _links_of_blocks(group: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """A spanning forest of the links among the documents of two blocks."""
-    group = group.sort_values("doc_id")
-    links = spanning_links([np.frombuffer(s, np.uint64) for s in group["shingles"]], percent)
-    ids = group["doc_id"].to_numpy()
-    return pd.DataFrame({"a": [ids[i] for i, _ in links], "b": [ids[j] for _, j in links]})
-
-
-def _links(docs: DataFrame, families: DataFrame, percent: int) -> DataFrame:
-    """Links between documents of different shingle sets, enough to connect their components."""
+    return (found.select(F.col("id").alias("member"), F.col("component").alias("list"))
+            .unionByName(found.select(F.col("component").alias("member"), F.col("component").alias("list")).distinct()))
+
+
+def _sets(docs: DataFrame) -> DataFrame:
+    """The whole shingle set of each document: member, shingles."""
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in slices(batches):
-            sets = [shingler(text).tobytes() for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("family"), batch.column("blocks"),
-                                              pa.array(sets, pa.binary())], names=["doc_id", "family", "blocks", "shingles"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([shingler(text).tobytes() for text in batch.column(1).to_pylist()], pa.binary())],
+                names=["member", "shingles"])
 
-    blocks = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = families.join(blocks, "family")
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    sets = map_batches(docs.join(members, "doc_id").select("doc_id", "family", "blocks", "text"), to_sets,
-                       f"doc_id {kind}, family {kind}, blocks int, shingles binary")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    with_package(docs.sparkSession)
-    return (sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumn("first", F.least("own", "other")).withColumn("second", F.greatest("own", "other"))
-            .select("doc_id", "family", "first", "second", "shingles").groupBy("family", "first", "second")
-            .applyInPandas(lambda group: _links_of_blocks(group, percent), f"a {kind}, b {kind}"))
+    return map_batches(docs, to_sets, "member long, shingles binary")
 
 
 def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Group documents whose sets of 5-word shingles have a Jaccard similarity of at least ``percent`` / 100.
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. A text of fewer words is one
+    ``docs`` has ``doc_id`` (a long) and ``text``; other columns are ignored. A text of fewer words is one
     shingle; a null, empty or blank text has none and is linked with nothing. Repeated rows are
     copies of each other. An empty table gives no rows. Links are confirmed on full sets.
 
@@ -131,8 +89,9 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     signed = stored(signatures(docs, percent), "signatures")
     classes = signed.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     heads = signed.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    families = stored(_families(heads), "families")
-    found = components(_links(docs, families, percent))
+    families = stored(in_blocks(_families(heads)), "families")
+    sets = stored(_sets(docs.join(families, docs["doc_id"] == families["member"], "left_semi")), "shingle-sets")
+    found = similar([families], sets, percent)
     return (signed.join(classes, "digest", "left")
             .join(found.select(F.col("id").alias("class_id"), "component"), "class_id", "left")
             .withColumn("component_id", F.coalesce("component", "class_id", "doc_id"))

@@ -5,8 +5,7 @@ nearby alone, at the end of a sentence if there is one, so a passage is cut alik
 stands: one of 50 words or more always holds a whole paragraph.
 
 Paragraphs of equal shingles become one. The others are posted under each band of their MinHash
-signature, and all in a posting list are compared with each other, a long list block by block.
-Pairs whose shingle sets are similar enough are links; of what links connect, the first
+signature, and those of a posting list are compared (see ``similar``). Pairs whose shingle sets are similar enough are links; of what links connect, the first
 paragraph stays.
 """
 
@@ -20,9 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.components import components
-from cartwheel.llm.near_copies import spanning_links
 from cartwheel.llm.shingles import WORDS, Signer, over_slices, rolled
+from cartwheel.llm.similar import in_blocks, similar
 from cartwheel.llm.tables import discard, map_batches, slices, stored, table, texts_by_id
 
 #: At the least similarity of 0.8, two paragraphs share one of the bands with probability 0.998; equal ones always do.
@@ -36,8 +34,6 @@ MOST_WORDS = 24
 LONG_WORD, MOST_CHARS = 40, 8
 #: A paragraph's id is its document's times this, plus its place there.
 PLACES = 1 << 24
-#: Paragraphs of a posting list that are compared with each other at once.
-BLOCK = 96
 
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 _STOP = np.isin(np.arange(256), list(b".!?"))
@@ -139,9 +135,9 @@ def _signed(docs: DataFrame) -> DataFrame:
 
 
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shingle sets of some paragraphs: paragraph, shingles."""
-    places = (wanted.groupBy(F.expr(f"paragraph DIV {PLACES}").alias("doc_id"))
-              .agg(F.collect_set(F.expr(f"CAST(paragraph % {PLACES} AS int)")).alias("places")))
+    """The shingle sets of some paragraphs: member, shingles."""
+    places = (wanted.groupBy(F.expr(f"member DIV {PLACES}").alias("doc_id"))
+              .agg(F.collect_set(F.expr(f"CAST(member % {PLACES} AS int)")).alias("places")))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -150,40 +146,10 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 shingles, starts, ends = _shingled(text)
                 rows += [(doc_id * PLACES + i, np.unique(shingles[starts[i]:ends[i]]).tobytes()) for i in own]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()),
-                                              pa.array([r[1] for r in rows], pa.binary())], names=["paragraph", "shingles"])
+                                              pa.array([r[1] for r in rows], pa.binary())], names=["member", "shingles"])
 
     return map_batches(docs.join(places, "doc_id").select("doc_id", "text", "places"), shingle,
-                       "paragraph long, shingles binary")
-
-
-def _lists(postings: DataFrame) -> DataFrame:
-    """The postings that share their band with others, and in how many blocks their list is compared."""
-    sizes = postings.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    return postings.join(sizes.select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "band")
-
-
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links among the members of each posting list, enough to connect their components: a, b."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            links = []
-            for group in batch.column(0).to_pylist():
-                own = [np.frombuffer(member["shingles"], np.uint64) for member in group]
-                if len(own) == 2:
-                    shared = len(set(own[0].tolist()).intersection(own[1].tolist()))
-                    found = [(0, 1)] if 100 * shared >= percent * (len(own[0]) + len(own[1]) - shared) else []
-                else:
-                    found = spanning_links(own, percent)
-                links += [(group[i]["paragraph"], group[j]["paragraph"]) for i, j in found]
-            yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)],
-                                             names=["a", "b"])
-
-    own = F.pmod(F.xxhash64("paragraph"), F.col("blocks")).cast("int")
-    groups = (members.join(sets, "paragraph").withColumn("own", own)
-              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .groupBy("band", F.least("own", "with").alias("first"), F.greatest("own", "with").alias("second"))
-              .agg(F.collect_list(F.struct("paragraph", "shingles")).alias("group")))
-    return map_batches(groups.select("group"), compare, "a long, b long")
+                       "member long, shingles binary")
 
 
 def repeated_paragraphs(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -195,13 +161,11 @@ def repeated_paragraphs(docs: DataFrame, percent: int = 80) -> DataFrame:
                    .where("paragraph <> head").select(F.col("paragraph").alias("a"), F.col("head").alias("b")), "equal-paragraphs")
     discard(signed)
     # One band after the other, so that the disk holds the shuffled postings of one band only.
-    lists = [stored(_lists(classes.select(F.col("head").alias("paragraph"), F.col(band).alias("band"))), "paragraph-lists")
+    lists = [stored(in_blocks(classes.select(F.col("head").alias("member"), F.col(band).alias("list"))), "paragraph-lists")
              for band in BAND_NAMES]
     discard(classes)
     sets = stored(_sets(docs, reduce(DataFrame.unionByName, lists)), "paragraph-sets")
-    links = [stored(_links(members, sets, percent), "similar-paragraphs") for members in lists]
-    discard(sets, *lists)
-    return (components(reduce(DataFrame.unionByName, links, equal))
+    return (similar(lists, sets, percent, equal)
             .selectExpr(f"id DIV {PLACES} AS doc_id", f"CAST(id % {PLACES} AS int) AS place"))
 
 

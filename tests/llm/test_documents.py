@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartwheel.llm import (byte_pairs, exact_copies, near_copies, packing, passages, repeated_spans, shingles,
-                           token_counts)
+                           similar, token_counts)
 
 SCHEMA = "doc_id long, text string, keep_id string, length int, family string, tokens string"
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
@@ -205,3 +205,31 @@ def test_signatures_of_many_texts_equal_those_of_each():
     shingler, signer = shingles.Shingler(), shingles.Signer(3, 2)
     together = signer.of_texts(texts, shingler)
     assert [row.tolist() for row in together] == [signer(shingler(text)).tolist() for text in texts]
+
+
+def test_large_groups_are_linked_whole_and_linearly(spark, monkeypatch):
+    # Lists with one large group of copies, a chain of sets that each resemble the next only, a pair and strangers.
+    monkeypatch.setattr(similar, "BLOCK", 8)
+    rng = np.random.default_rng(3)
+    base = np.sort(rng.choice(10_000, 100, replace=False)).astype(np.uint64)
+
+    def sets_of(size: int) -> list[np.ndarray]:
+        copies = [np.unique(np.append(base[1:], 20_000 + i)).astype(np.uint64) for i in range(size)]
+        chain = [np.arange(30_000 + 8 * i, 30_100 + 8 * i, dtype=np.uint64) for i in range(20)]
+        pair = [np.arange(50_000, 50_100, dtype=np.uint64)] * 2
+        return [*copies, *chain, *pair, *(np.arange(60_000 + 200 * i, 60_100 + 200 * i, dtype=np.uint64) for i in range(10))]
+
+    links = []
+    for size in (100, 200):
+        own = sets_of(size)
+        order = rng.permutation(len(own)).tolist()
+        sets = spark.createDataFrame([(i, bytearray(own[k].tobytes())) for i, k in enumerate(order)], "member long, shingles binary")
+        members = similar.in_blocks(sets.select("member", F.lit(7).cast("long").alias("list")))
+        found = {r.id: r.component for r in similar.similar([members], sets, 80).collect()}
+        reach = list(range(len(own)))
+        for i, j in similar.spanning_links([own[k] for k in order], 80):
+            low, high = sorted((reach[i], reach[j]))
+            reach = [low if r == high else r for r in reach]
+        assert [found.get(i, i) for i in range(len(own))] == reach
+        links.append(similar._first_links(members, sets, 80).count())
+    assert links[1] < 2.5 * links[0]
\ No newline at end of file
