@@ -158,15 +158,16 @@ def repeated_paragraphs(docs: DataFrame, percent: int = 80) -> DataFrame:
     classes = stored(signed.groupBy("one", "other").agg(F.min("paragraph").alias("head"), F.count("*").alias("n"),
                                                         *[F.first(band).alias(band) for band in BAND_NAMES]), "paragraph-classes")
     equal = stored(signed.join(classes.where("n > 1").select("one", "other", "head"), ["one", "other"])
-                   .where("paragraph <> head").select(F.col("paragraph").alias("a"), F.col("head").alias("b")), "equal-paragraphs")
+                   .where("paragraph <> head").select("paragraph"), "equal-paragraphs")
     discard(signed)
     # One band after the other, so that the disk holds the shuffled postings of one band only.
     lists = [stored(in_blocks(classes.select(F.col("head").alias("member"), F.col(band).alias("list"))), "paragraph-lists")
              for band in BAND_NAMES]
     discard(classes)
     sets = stored(_sets(docs, reduce(DataFrame.unionByName, lists)), "paragraph-sets")
-    return (similar(lists, sets, percent, equal)
-            .selectExpr(f"id DIV {PLACES} AS doc_id", f"CAST(id % {PLACES} AS int) AS place"))
+    # The head of equal paragraphs is the first of them, so the others go in any case, and only heads need components.
+    return (equal.unionByName(similar(lists, sets, percent).select(F.col("id").alias("paragraph")))
+            .selectExpr(f"paragraph DIV {PLACES} AS doc_id", f"CAST(paragraph % {PLACES} AS int) AS place"))
 
 
 def without_repeated_paragraphs(docs: DataFrame, percent: int = 80) -> DataFrame:

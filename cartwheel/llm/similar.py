@@ -106,14 +106,13 @@ def _further_links(members: DataFrame, sets: DataFrame, found: DataFrame, percen
     return _compared(asking.unionByName(asked).join(sets, "member"), ["list", "part", "block"], percent)
 
 
-def similar(lists: list[DataFrame], sets: DataFrame, percent: int, links: DataFrame | None = None) -> DataFrame:
+def similar(lists: list[DataFrame], sets: DataFrame, percent: int) -> DataFrame:
     """The smallest member that each one reaches through links between similar sets: id and component, as ``components`` gives them.
 
-    ``lists`` are stored results of ``in_blocks``, ``sets`` has member and shingles (sorted 64-bit hashes), and
-    ``links`` further links that hold anyway. Members are longs.
+    ``lists`` are stored results of ``in_blocks``; ``sets`` has member and shingles (sorted 64-bit hashes). Members are longs.
     """
     first = [stored(_first_links(members, sets, percent), "similar") for members in lists]
-    found = stored(components(reduce(DataFrame.unionByName, first if links is None else [links, *first]).distinct()), "connected")
+    found = stored(components(reduce(DataFrame.unionByName, first).distinct()), "connected")
     discard(*first)
     further = [stored(_further_links(members, sets, found, percent), "similar") for members in lists]
     between = reduce(DataFrame.unionByName, further)
