@@ -43,16 +43,20 @@ class DayTables(Versions):
     def replace(self, tables: dict[str, DataFrame], days: Iterable | None = None) -> str:
         """Replace some days of some tables, or the whole tables, as one change; returns the load's id.
 
-        A day without new rows loses its old ones. Rows of other days in the frames are left out.
+        A day without new rows loses its old ones. Rows of other days in the frames are left out. The day
+        None stands for the rows without one.
         """
-        days = None if days is None else sorted({dt.date.fromisoformat(str(day)) for day in days})
+        days = None if days is None else {None if day is None else dt.date.fromisoformat(str(day)) for day in days}
         load = f"l{uuid.uuid4().hex}"
         if days is not None:
-            tables = {name: df.where(F.col(self.column).isin(days)) for name, df in tables.items()}
+            wanted = F.col(self.column).isin(sorted(days - {None}))
+            if None in days:
+                wanted = wanted | F.col(self.column).isNull()
+            tables = {name: df.where(wanted) for name, df in tables.items()}
         with ThreadPoolExecutor(max_workers=len(tables)) as pool:
             written = {name: pool.submit(self._write, name, df, load) for name, df in tables.items()}
             written = {name: future.result() for name, future in written.items()}
-        gone = None if days is None else set(map(str, days))
+        gone = None if days is None else {NO_DAY if day is None else str(day) for day in days}
 
         def loaded(now: dict) -> dict:
             for name, df in tables.items():

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import eventtime, money
-from ..operators import dedup, enrich, lateness, quality, validate, warehouse, windows
+from ..operators import dedup, enrich, gaps, lateness, quality, validate, warehouse, windows
 from ..session import scratch_path
 from ..sources import landed, schemas
-from . import arrivals, catalog, daily, flow, ingest, journeys, lake, publish, reports
+from . import arrivals, audience, catalog, daily, flow, ingest, journeys, lake, publish, reconcile, reports
 from .frames import Landed, dedup_order_lines
 
 AS_OF = reports.DEFAULT_AS_OF
@@ -196,11 +196,14 @@ def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
     return journeys.abandoned_carts(t.activity_dedup, t.lines_dedup, warehouse.dim_product(t.lines_full))
 
 
+def _timed_orders(t: Landed) -> DataFrame:
+    return t.purchases_dedup.select("event_id", "order_id", "user_id", "payment_status", F.col("event_ts").alias("order_ts"),
+                                    money.to_cents(F.col("order_total")).alias("order_total"))
+
+
 def order_attribution(spark: SparkSession, root: str) -> DataFrame:
     t = Landed(spark, root)
-    orders = t.purchases_dedup.select("event_id", "order_id", "user_id", "payment_status", F.col("event_ts").alias("order_ts"),
-                                      money.to_cents(F.col("order_total")).alias("order_total"))
-    return journeys.order_attribution(orders, t.activity_dedup)
+    return journeys.order_attribution(_timed_orders(t), t.activity_dedup)
 
 
 def product_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -211,6 +214,20 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return journeys.cohort_retention(warehouse.fact_orders(Landed(spark, root).purchases_dedup))
 
 
+def search_terms(spark: SparkSession, root: str) -> DataFrame:
+    return audience.search_terms(Landed(spark, root).activity_dedup)
+
+
+def user_segment_history(spark: SparkSession, root: str) -> DataFrame:
+    t = Landed(spark, root)
+    return audience.user_segment_history(t.activity_dedup, _timed_orders(t))
+
+
+def experiment_outcome(spark: SparkSession, root: str) -> DataFrame:
+    t = Landed(spark, root)
+    return audience.experiment_outcome(t.activity_dedup, _timed_orders(t))
+
+
 # --- raw event log ----------------------------------------------------------
 
 def _checked(spark: SparkSession, root: str) -> DataFrame:
@@ -242,6 +259,14 @@ def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
     return validate.ingest_counts(_checked(spark, root))
 
 
+def lost_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """Records that the log numbered but that never landed."""
+    t = Landed(spark, root)
+    position = ["kafka_partition", "kafka_offset", "event_ts"]
+    return gaps.lost_offsets(t.activity.select(F.lit(schemas.TOPIC_ACTIVITY).alias("topic"), *position)
+                             .unionByName(t.purchases.select(F.lit(schemas.TOPIC_PURCHASES).alias("topic"), *position)))
+
+
 def drop_malformed(spark: SparkSession, root: str) -> DataFrame:
     return validate.drop_malformed(validate.parse(Landed(spark, root).feed))
 
@@ -337,6 +362,15 @@ def warehouse_replace_day(spark: SparkSession, root: str, day="2026-08-18") -> D
     return stored.read("daily_sales")
 
 
+def warehouse_reconcile_job(spark: SparkSession, root: str) -> DataFrame:
+    """How the warehouse's daily sales deviated from the lake before the dates concerned were loaded again."""
+    wh_root = scratch_path(spark, "warehouse")
+    stored = daily.warehouse_tables(spark, wh_root)
+    stored.replace({"daily_sales": landed.read_table(spark, root, landed.DW_DAILY_SALES)})
+    return reconcile.reconcile(stored, warehouse.conform_daily_sales(Landed(spark, root).daily_sales),
+                               lake.path_of(wh_root, "reports/reconciled"))
+
+
 def dim_product_upsert(spark: SparkSession, root: str) -> DataFrame:
     t = Landed(spark, root)
     current = warehouse.dim_product(t.lines_full)

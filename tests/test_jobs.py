@@ -122,7 +122,8 @@ BATCH_QUERIES = [n for n in (
     "decode_activity", "decode_purchases", "validate_events", "dead_letters", "ingest_counts",
     "drop_malformed", "land_raw", "feed_batch_backfill", "event_publish_job", "warehouse_summaries",
     "warehouse_replace_day", "dim_product_upsert", "warehouse_build_job", "curated_replace_day",
-    "catalog_day_scan", "register_tables", "report_suite", "daily_curation_job", "late_arrivals")]
+    "catalog_day_scan", "register_tables", "report_suite", "daily_curation_job", "late_arrivals",
+    "search_terms", "user_segment_history", "experiment_outcome", "lost_offsets", "warehouse_reconcile_job")]
 
 
 @pytest.mark.parametrize("name", BATCH_QUERIES)
