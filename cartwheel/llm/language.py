@@ -107,29 +107,35 @@ def detect(pages: DataFrame, languages: list[str], likelihoods: np.ndarray) -> D
     voted = stored(map_batches(columns, vote, f"page_id {kind}, host string, domain string, suffix string, "
                                               "declared string, votes array<double>"), "page-votes")
 
-    def sums(*keys: str) -> DataFrame:
-        return (voted.groupBy(*keys).agg(*(F.sum(F.col("votes")[i]).alias(f"v{i}") for i in range(n)))
-                .select(*keys, F.array(*(f"v{i}" for i in range(n))).alias("sums")))
+    def sums(*keys: str, name: str) -> DataFrame:
+        """The votes of all pages with these values, and their number."""
+        return (voted.where(F.col(keys[-1]) != "")
+                .groupBy(*keys).agg(F.count("*").alias("pages"), *(F.sum(F.col("votes")[i]).alias(f"v{i}") for i in range(n)))
+                .select(*keys, F.struct(F.array(*(f"v{i}" for i in range(n))).alias("votes"), "pages").alias(name)))
 
     def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
 
-    def shares(counts: Column, prior: Column) -> Column:
-        """Counts smoothed by ``SMOOTHING`` further pages that follow the prior."""
-        return F.zip_with(counts, prior, lambda c, p: (c + SMOOTHING * p) / (total(counts) + SMOOTHING))
+    def shares(name: str, prior: Column) -> Column:
+        """How the votes of the other pages are shared out, smoothed by ``SMOOTHING`` further pages that follow the prior.
+
+        A page's own vote is taken off: its text is evidence already.
+        """
+        others = F.zip_with(F.col(name)["votes"], F.col("votes"), lambda all_votes, own: F.greatest(all_votes - own, F.lit(0.0)))
+        return F.zip_with(others, prior, lambda v, p: (v + SMOOTHING * p) / (F.col(name)["pages"] - 1 + SMOOTHING))
 
     overall = voted.agg(*(F.coalesce(F.avg(F.col("votes")[i]), F.lit(1.0 / n)).alias(f"g{i}") for i in range(n))).first()
     everywhere = F.array(*(F.lit(max(float(g), 1e-6)) for g in overall))
-    domains = sums("domain").select("domain", shares(F.col("sums"), everywhere).alias("domain_prior"))
-    hosts = (sums("domain", "host").join(domains, "domain")
-             .select("host", shares(F.col("sums"), F.col("domain_prior")).alias("host_prior")))
+    neutral = F.array(*(F.lit(1.0) for _ in range(n)))
+    hosts = sums("domain", "host", name="of_host").join(sums("domain", name="of_domain"), "domain", "left").drop("domain")
 
-    def trust(key: str) -> DataFrame:
-        """How much more often a language comes with this value than without regard to it; no value says nothing."""
-        lift = F.zip_with(shares(F.col("sums"), everywhere), everywhere, lambda own, usual: own / usual)
-        neutral = F.array(*(F.lit(1.0) for _ in range(n)))
-        return sums(key).select(key, F.when(F.col(key) == "", neutral).otherwise(lift).alias(f"{key}_lift"))
+    def lift(name: str) -> Column:
+        """How much more often a language comes with this value than without regard to it."""
+        return F.when(F.col(name).isNull(), neutral).otherwise(
+            F.zip_with(shares(name, everywhere), everywhere, lambda own, usual: own / usual))
 
+    # A host without a domain above it, such as a plain name, is smoothed towards all pages.
+    of_domain = F.when(F.col("of_domain").isNull(), everywhere).otherwise(shares("of_domain", everywhere))
     weights = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.get("votes", i) * F.get("host_prior", i)
                           * F.get("declared_lift", i) * F.get("suffix_lift", i))
     names = F.array(*map(F.lit, languages))
@@ -137,7 +143,11 @@ def detect(pages: DataFrame, languages: list[str], likelihoods: np.ndarray) -> D
     def best(values: Column) -> Column:
         return F.get(names, (F.array_position(values, F.array_max(values)) - 1).cast("int"))
 
-    return (voted.join(hosts, "host").join(trust("declared"), "declared").join(trust("suffix"), "suffix")
+    return (voted.join(hosts, "host", "left").join(sums("declared", name="of_declared"), "declared", "left")
+            .join(sums("suffix", name="of_suffix"), "suffix", "left")
+            .withColumn("domain_prior", of_domain)
+            .withColumn("host_prior", F.when(F.col("of_host").isNull(), neutral).otherwise(shares("of_host", F.col("domain_prior"))))
+            .withColumn("declared_lift", lift("of_declared")).withColumn("suffix_lift", lift("of_suffix"))
             .withColumn("weights", weights)
             .select("page_id", best(F.col("weights")).alias("language"),
                     (F.array_max("weights") / total(F.col("weights"))).alias("probability"),

@@ -27,6 +27,8 @@ FILE_BLOCK, QUERY_BLOCK = 8192, 1024
 #: A cell spans so many whole numbers at least; more if a vector's range doesn't fit a byte otherwise.
 CELL = 2
 SCALE = 64
+#: Up to this squared length, scores and their bounds are exact in doubles.
+LONGEST = 2.0 ** 51
 
 
 def _whole_numbers(vector: list | None) -> np.ndarray | None:
@@ -34,7 +36,11 @@ def _whole_numbers(vector: list | None) -> np.ndarray | None:
     if not vector or None in vector:
         return None
     scaled = np.floor(SCALE * np.array(vector, dtype=np.float64))
-    return scaled.astype("<i4") if np.all(np.abs(scaled) < 2 ** 31) else None
+    if not np.isfinite(vector).all():
+        return None
+    if not scaled @ scaled < LONGEST:
+        raise ValueError(f"a vector is too long for exact scores; its largest component is {max(map(abs, vector))}")
+    return scaled.astype("<i4")
 
 
 def _matrix(packed: pd.Series, kind: str, size: int) -> np.ndarray:
@@ -114,8 +120,8 @@ def search(vectors: DataFrame, k: int = 20, query_step: int = 20) -> DataFrame:
 
     ``vectors`` has ``vec_id`` and ``embedding``; other columns are ignored. Components count as
     floor(64 * x). Queries are the rows whose id is a multiple of ``query_step``. Vectors that are
-    null, empty, or hold a null, non-finite or over-large (2 ** 31 after scaling) component take no
-    part. A shorter vector counts as filled up with zeros. Rows that repeat an id with the same
+    null, empty, or hold a null or non-finite component take no part. One that is too long to be scored
+    exactly (some 740,000 before scaling) is an error. A shorter vector counts as filled up with zeros. Rows that repeat an id with the same
     vector count once. Ties go to the smaller id. An empty table gives no rows.
 
     Returns query_id, rank (from 1), vec_id, score.

@@ -5,8 +5,8 @@ nearby alone, at the end of a sentence if there is one, so a passage is cut alik
 stands: one of 50 words or more always holds a whole paragraph.
 
 Paragraphs of equal shingles become one. The others are posted under each band of their MinHash
-signature, and those of a posting list are compared (see ``similar``). Pairs whose shingle sets are similar enough are links; of what links connect, the first
-paragraph stays.
+signature, and those of a posting list are compared (see ``similar``). Pairs whose shingle sets
+are similar enough are links; of what links connect, the first paragraph stays.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ BAND_NAMES = [f"band{i}" for i in range(BANDS)]
 LEAST_WORDS = 8
 #: Among so many words in a row there is always a start of a paragraph.
 MOST_WORDS = 24
+#: Fewer repeated words in a row stay: they are a part of a sentence rather than a passage.
+LEAST_REMOVED = 8
 #: Longer words, in bytes, are cut into pieces of up to ``MOST_CHARS`` characters: some scripts have no spaces.
 LONG_WORD, MOST_CHARS = 40, 8
 #: A paragraph's id is its document's times this, plus its place there.
@@ -95,14 +97,27 @@ def _cut(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def paragraphs(text: str) -> list[tuple[int, int]]:
     """Start and end of each paragraph; together they cover the text."""
+    return _spans(text, _cut(text.encode())[2])
+
+
+def _spans(text: str, cuts: np.ndarray) -> list[tuple[int, int]]:
     data = text.encode()
-    cuts = _cut(data)[2]
     if len(data) > len(text):
         cuts = np.append(0, np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80))[cuts]
     cuts = cuts.tolist()
     return list(zip(cuts, [*cuts[1:], len(text)]))
 
 
+def _removable(firsts: np.ndarray, n_words: int, places: list[int] | None) -> set[int]:
+    """Those of a text's repeated paragraphs that stand in runs of ``LEAST_REMOVED`` words or more."""
+    if not places:
+        return set()
+    own = np.unique(places)
+    ends = np.append(firsts[1:], n_words)
+    runs = np.split(own, np.flatnonzero(np.diff(own) > 1) + 1)
+    return {int(place) for run in runs if ends[run[-1]] - firsts[run[0]] >= LEAST_REMOVED for place in run}
+
+
 def _shingled(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
     """The shingles of a text, and for each paragraph where its own start and end; None if the text is too short."""
     hashes, firsts, _ = _cut(text.encode())
@@ -174,8 +189,8 @@ def without_repeated_paragraphs(docs: DataFrame, percent: int = 80) -> DataFrame
     """Keep only the first of all paragraphs whose 5-word shingle sets have a similarity of ``percent`` / 100.
 
     ``docs`` has ``doc_id`` (a long from 0 to 2 ** 39, one row each) and ``text``; other columns
-    are ignored. A null text is empty. A document of repeats alone becomes empty. An empty table
-    gives no rows.
+    are ignored. A null text is empty. A document of repeats alone becomes empty. Fewer than
+    ``LEAST_REMOVED`` repeated words in a row stay. An empty table gives no rows.
 
     Returns doc_id, text (what is left), n_paragraphs and n_removed.
     """
@@ -186,8 +201,9 @@ def without_repeated_paragraphs(docs: DataFrame, percent: int = 80) -> DataFrame
         for batch in slices(pdf):
             left, counts, removed = [], [], []
             for text, places in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                own = paragraphs(text)
-                gone = set(places or ())
+                hashes, firsts, cuts = _cut(text.encode())
+                own = _spans(text, cuts)
+                gone = _removable(firsts, len(hashes), places)
                 left.append("".join(text[s:e] for i, (s, e) in enumerate(own) if i not in gone) if gone else text)
                 counts.append(len(own))
                 removed.append(len(gone))

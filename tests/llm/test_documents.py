@@ -141,6 +141,26 @@ def test_repeats_behind_unrelated_first_paragraphs(spark):
     assert left == [*texts, " ".join(own), "", ""]
 
 
+def test_no_short_pieces_are_cut_out_of_sentences(spark):
+    # Short sentences that many texts share, among own ones, and one long passage.
+    common = [" ".join(words(seed, 4)) + "." for seed in range(300, 306)]
+    passage = " ".join(words(310, 70)) + "."
+    texts = []
+    for i in range(12):
+        own = [" ".join(words(400 + 10 * i + j, 15)) + "." for j in range(6)]
+        texts.append(" ".join([part for pair in zip(own, common) for part in pair]
+                              + ([" ".join(words(600 + i, 15)) + ".", passage] if i % 2 else [])))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in passages.without_repeated_paragraphs(table).collect()}
+    for i, text in enumerate(texts):
+        if i % 2 == 0 or i == 1:
+            assert left[i] == text
+        else:
+            assert len(text) - len(passage) <= len(left[i]) < len(text) - len(passage) // 3
+    assert passages._removable(np.array([0, 3, 9, 20, 24]), 30, [0, 2, 4, 4]) == {2}
+    assert passages._removable(np.array([0, 3, 9, 20, 24]), 30, [0, 1]) == {0, 1}
+
+
 def test_paragraphs_cover_the_text():
     for text in map(plain, TEXTS):
         assert "".join(text[s:e] for s, e in passages.paragraphs(text)) == text

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from cartwheel.llm import language, nearest_vectors, quality
 
@@ -52,6 +53,28 @@ def test_language_of_pages(spark):
     assert language.detect(table, *language.train(docs.limit(0))).where("language IS NULL").count() == 153
 
 
+def test_pages_without_evidence_take_no_side(spark):
+    rng = random.Random(6)
+    docs = spark.createDataFrame([(sentence(rng, s, 80), lang) for lang, s in SOUNDS.items() for _ in range(30)], "text string, lang string")
+    # Most pages without an address are in one language; that says nothing about the next one.
+    pages = [(i, None, f"<p>{sentence(rng, SOUNDS['bb'], 30)}</p>") for i in range(40)] + [(40, None, None)]
+    pages.append((41, "http://alone.example.org/", f"<html lang='xx'><p>{sentence(rng, SOUNDS['aa'], 1)}</p>"))
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    languages, likelihoods = language.train(docs)
+    found = {r.page_id: r for r in language.detect(table, languages, likelihoods).collect()}
+    assert len(found) == 42 and all(found[i].language == "bb" for i in range(40))
+    assert abs(found[40].probability - 1 / 3) < 1e-9
+    # The only page of its host, suffix and declaration: nothing but its own text and the overall prior count.
+    alone = language.detect(table.where("page_id = 41"), languages, likelihoods).first()
+    assert alone.language == found[41].text_language == "aa"
+
+
+def test_vectors_too_long_for_exact_scores_are_an_error(spark):
+    table = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1e9, 0.0])], "vec_id long, embedding array<double>")
+    with pytest.raises(Exception, match="too long for exact scores"):
+        nearest_vectors.search(table).collect()
+
+
 def test_vector_search(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(0, 0.2, (400, 16))
