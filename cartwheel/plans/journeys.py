@@ -89,7 +89,8 @@ def order_attribution(orders: DataFrame, activity: DataFrame) -> DataFrame:
     known = c("user_id").isNotNull() & c("order_ts").isNotNull()
     touches = (activity.where(c("user_id").isNotNull() & c("event_ts").isNotNull() & (c("channel") != "direct"))
                .select("user_id", c("event_ts").alias("_ts"),
-                       F.struct("event_ts", "event_id", "channel", "session_id").alias("_touch")))
+                       F.struct("event_ts", "event_id", "channel", "session_id").alias("_touch"))
+               .join(paid.where(known).select("user_id").distinct(), "user_id", "left_semi"))  # most visitors never buy
     both = (touches.unionByName(paid.where(known).select("user_id", c("order_ts").alias("_ts"),
                                                          F.struct(*kept).alias("_order")), allowMissingColumns=True)
             .withColumn("_day", F.to_date("_ts")))
