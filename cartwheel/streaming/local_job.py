@@ -2,7 +2,7 @@
 
 Records are decoded by topic and kept when they carry an ``event_id``
 (``validate.drop_malformed``'s rule); the processed tables are written with
-checkpoints, and a console query prints a short untruncated preview of each
+checkpoints, and one more query prints a short untruncated preview of each
 micro-batch.
 """
 
@@ -26,6 +26,12 @@ def kept_events(source: DataFrame, topic: str) -> DataFrame:
     return decoded.where(F.col("event_id").isNotNull()).drop("broker_ts")
 
 
+def print_preview(batch: DataFrame, number: int) -> None:
+    """Print the first rows of a micro-batch; only these reach the driver, however large the batch is."""
+    print(f"Batch: {number}")
+    batch.show(PREVIEW_ROWS, truncate=False)
+
+
 def start_local_job(spark: SparkSession, source: DataFrame, out_root: str, checkpoint_root: str,
                     trigger: str = TRIGGER, preview: bool = True) -> dict[str, StreamingQuery]:
     out_root, checkpoint_root = out_root.rstrip("/"), checkpoint_root.rstrip("/")
@@ -41,8 +47,7 @@ def start_local_job(spark: SparkSession, source: DataFrame, out_root: str, check
                          .option("checkpointLocation", f"{checkpoint_root}/local_{name}")
                          .partitionBy(*parts).trigger(processingTime=trigger).start())
     if preview:
-        queries["preview"] = (activity.writeStream.format("console").outputMode("append")
-                              .option("numRows", PREVIEW_ROWS).option("truncate", "false")
+        queries["preview"] = (activity.writeStream.foreachBatch(print_preview)
                               .option("checkpointLocation", f"{checkpoint_root}/local_preview")
                               .trigger(processingTime=trigger).start())
     return queries
