@@ -13,7 +13,7 @@ from cartwheel.operators import validate
 from cartwheel.plans import publish
 from cartwheel.sources import schemas
 
-from .rows import activity, activity_df, purchase, purchase_df
+from .rows import activity, activity_df, item, purchase, purchase_df
 
 
 def feed_of(spark, records):
@@ -125,3 +125,24 @@ def test_whole_numbers_and_repeated_keys(spark):
     rows = validate.decode(parsed, "user_activity").orderBy("kafka_offset").collect()
     wrong = ["type:session_duration_sec"]
     assert [(r.session_duration_sec, r.errors) for r in rows] == [(100, []), (100, []), (None, wrong), (None, wrong), (7, [])]
+
+
+def test_rejects_are_picked_after_the_checks(spark):
+    """A filter on the result must not repeat the JSON lookups for every code that uses them."""
+    checked = validate.with_errors(validate.parse(feed_of(spark, [("purchases", "{}")])))
+    plan = checked.where("NOT is_valid").select("errors")._jdf.queryExecution().optimizedPlan()
+    conditions = [line for line in plan.toString().splitlines() if line.lstrip(" +-:").startswith("Filter")]
+    assert conditions and not any("variant" in line for line in conditions)
+
+
+def test_order_lines_are_checked_one_by_one(spark):
+    # Made-up lines: what one lacks, another has; the printed type of the whole array hides it.
+    lines = [[item(), item(sku=None)], [item(), {k: v for k, v in item().items() if k != "brand"}], [item(), None],
+             [item(), item(quantity=1 << 40)], [item(price=5), item(price=1.25)], []]
+    texts = [json.dumps(wire(purchase(items=own), schemas.PURCHASE_FIELDS)) for own in lines]
+    texts.append(texts[0].replace('"sku": null', '"sku": "S"').replace('"item_count": 1', f'"item_count": {1 << 31}'))
+    checked = validate.with_errors(validate.parse(feed_of(spark, [("purchases", text) for text in texts])))
+    rows = validate.decode(checked, "purchases").orderBy("kafka_offset").collect()
+    assert [r.errors for r in rows] == [["missing:items[].sku"], ["missing:items[].brand"], ["type:items[]"],
+                                        ["type:items[].quantity"], [], [], ["type:item_count"]]
+    assert [x.price for x in rows[4]["items"]] == [5.0, 1.25] and rows[6].item_count is None and rows[6].order_total == 11.0
