@@ -27,8 +27,12 @@ def publish_records(activity: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def write_log(records: DataFrame, folder: str) -> None:
-    """File log sink: one folder per topic (the Kafka sink takes the same columns)."""
-    records.write.mode("append").partitionBy("topic").parquet(folder)
+    """File log sink for the records of both topics, each in its folder (the Kafka sink takes the same columns).
+
+    Each topic has its own write: partitioning by topic would sort all records of a task, whole values included.
+    """
+    for topic in (schemas.TOPIC_ACTIVITY, schemas.TOPIC_PURCHASES):
+        records.where(F.col("topic") == topic).drop("topic").write.mode("append").parquet(f"{folder}/topic={topic}")
 
 
 def write_kafka(records: DataFrame, bootstrap_servers: str) -> None:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cartwheel.operators import validate
@@ -146,3 +147,12 @@ def test_order_lines_are_checked_one_by_one(spark):
     assert [r.errors for r in rows] == [["missing:items[].sku"], ["missing:items[].brand"], ["type:items[]"],
                                         ["type:items[].quantity"], [], [], ["type:item_count"]]
     assert [x.price for x in rows[4]["items"]] == [5.0, 1.25] and rows[6].item_count is None and rows[6].order_total == 11.0
+
+
+def test_log_sink_writes_topics_without_sorting(spark, scratch, monkeypatch):
+    """Partitioned writes sort the records, which holds the values of a whole task in memory."""
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", None)
+    records = publish.publish_records(activity_df(spark, [{}, {}]), purchase_df(spark, [{}]))
+    publish.write_log(records, scratch)
+    stored = spark.read.parquet(scratch).select("topic", "key", "value")
+    assert sorted(stored.collect()) == sorted(records.collect())
