@@ -8,6 +8,7 @@ touched date is rebuilt.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +42,9 @@ class ArrivingSummaries:
             self.added = {day: {} for day in self.events.days("taken")}
             self._note(self._counts())
 
-    def _counts(self) -> DataFrame:
+    def _counts(self, days: list[dt.date] | None = None) -> DataFrame:
         keys = ["arrival_date", "date"]
-        activity, purchases = (self.events.read(name).select(*keys, F.lit(name).alias("topic")) for name in TOPICS)
+        activity, purchases = (self.events.read(name, days).select(*keys, F.lit(name).alias("topic")) for name in TOPICS)
         return activity.unionByName(purchases).groupBy(*keys).agg(
             *[F.count_if(F.col("topic") == name).alias(name) for name in TOPICS])
 
@@ -51,19 +52,22 @@ class ArrivingSummaries:
         for row in counts.collect():  # a row for each arrival day and event date
             self.added.setdefault(row.arrival_date, {})[row.date] = (row.activity, row.purchases)
 
-    def take(self, arrived: dict[str, DataFrame], day: dt.date) -> str | None:
+    def take(self, arrived: dict[str, DataFrame], day: dt.date, copies: bool = True) -> str | None:
         """Take the arrivals of one day: keep first arrivals, and rebuild the dates they touch.
 
         ``arrived`` has the ``valid_arrivals`` of each topic. Days are taken in order; taking one
-        again changes nothing. Returns the id of the load that rebuilt the summaries, None if copies
+        again changes nothing. Without ``copies``, ``arrived`` has first arrivals alone, and none is looked up
+        among those of earlier days. Returns the id of the load that rebuilt the summaries, None if copies
         alone arrived.
         """
         if day not in self.added and any(other > day for other in self.added):
             raise ValueError(f"arrivals of {day} can't be taken after those of later days")
         new = {}
         for name, events in arrived.items():
-            first = dedup.first_copy(events.where(F.col("arrival_date") == F.lit(day)), order=FIRST)
-            if self.added and min(self.added) < day:
+            first = events.where(F.col("arrival_date") == F.lit(day))
+            if copies:
+                first = dedup.first_copy(first, order=FIRST)
+            if copies and self.added and min(self.added) < day:
                 known = self.events.read(name).where(F.col("arrival_date") < F.lit(day)).select("event_id")
                 first = first.join(known, "event_id", "left_anti")
             rows = enrich.enrich_activity(first) if name == "activity" else enrich.enrich_purchases(first)
@@ -71,14 +75,14 @@ class ArrivingSummaries:
         new["taken"] = self.spark.range(1).select(F.lit(day).alias("arrival_date"), F.current_timestamp().alias("taken_at"))
         self.events.replace(new, [day])
         self.added[day] = {}
-        self._note(self._counts().where(F.col("arrival_date") == F.lit(day)))
+        self._note(self._counts([day]))
         dates = sorted(self.added[day])
         return self.rebuild(dates) if dates else None
 
     def rebuild(self, dates: list[dt.date]) -> str:
         """Build the summaries of some event dates anew, from the arrival days that have events of them."""
         days = [day for day, added in self.added.items() if not added.keys().isdisjoint(dates)]
-        activity, purchases = (self.events.read(name).where(F.col("arrival_date").isin(days) & F.col("date").isin(dates))
+        activity, purchases = (self.events.read(name, days).where(F.col("date").isin(dates))
                                for name in TOPICS)
         return self.curated.replace({
             "daily_sales": curated.daily_sales(purchases),
@@ -92,11 +96,14 @@ def refresh(spark: SparkSession, log: DataFrame, lake_root: str) -> DataFrame:
     Returns, for each arrival day and event date touched, the events added, and the date's orders and
     revenue as they stood after that day.
     """
-    staged = DayTables(spark, lake.path_of(lake_root, "arrivals"), "arrival_date")
-    staged.replace({name: valid_arrivals(log, topic) for name, topic in TOPICS.items()})
-    arrived, summaries, rows = {name: staged.read(name) for name in TOPICS}, ArrivingSummaries(spark, lake_root), []
-    for day in sorted({day for name in TOPICS for day in staged.days(name)}):
-        load = summaries.take(arrived, day)
+    staged, summaries, rows = DayTables(spark, lake.path_of(lake_root, "arrivals"), "arrival_date"), ArrivingSummaries(spark, lake_root), []
+    arrived, copies = {name: valid_arrivals(log, topic) for name, topic in TOPICS.items()}, bool(summaries.added)
+    days = reduce(DataFrame.union, [events.select("arrival_date") for events in arrived.values()]).distinct().collect()
+    if not copies:  # a lake without arrivals: copies are found once in the whole log, not day by day
+        arrived = {name: dedup.first_copy(events, order=FIRST) for name, events in arrived.items()}
+    staged.replace(arrived)
+    for day in sorted(row.arrival_date for row in days if row.arrival_date is not None):
+        load = summaries.take({name: staged.read(name, [day]) for name in TOPICS}, day, copies)
         rows += [(day, date, load, *counts) for date, counts in summaries.added[day].items()]
     touched = spark.createDataFrame(rows, "arrival_date date, date date, load string, new_activity bigint, new_purchases bigint")
     if not rows:

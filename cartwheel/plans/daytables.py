@@ -68,9 +68,16 @@ class DayTables(Versions):
         return load
 
     # ---- readers ------------------------------------------------------------
-    def read(self, name: str) -> DataFrame:
-        """A table as it is now. Filters on the partition column choose the folders that are read."""
-        return self._frame(name, self.current()[1][name])
+    def read(self, name: str, days: Iterable[dt.date] | None = None) -> DataFrame:
+        """A table as it is now, or some days of it, whose folders alone are then listed.
+
+        Filters on the partition column choose the folders that are read.
+        """
+        table = self.current()[1][name]
+        if days is not None:
+            wanted = {str(day) for day in days}
+            table = table | {"loads": {day: load for day, load in table["loads"].items() if day in wanted}}
+        return self._frame(name, table)
 
     def _frame(self, name: str, table: dict) -> DataFrame:
         schema = T.StructType.fromJson(table["schema"])

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators import curated, dedup, enrich
 from cartwheel.plans import arrivals, ingest, lake
+from cartwheel.plans.daytables import DayTables
 from cartwheel.plans.frames import Landed
+from cartwheel.sources import schemas
 
-from .rows import activity_df, purchase_df
+from .rows import activity, activity_df, purchase_df
 
 D = dt.date
 
@@ -71,3 +74,16 @@ def test_refreshed_tables_equal_the_summaries_of_all_first_arrivals(spark, sf000
     sales = {r.date: r.orders for r in want["daily_sales"].groupBy("date").agg(F.sum("orders").alias("orders")).collect()}
     assert {date: r.orders for date, r in last.items() if r.orders} == sales
     assert lake.exists(spark, f"{scratch}/curated/_versions")
+
+
+def test_a_new_lake_reads_each_arrival_day_once(spark, scratch, monkeypatch):
+    # Made up: a1 arrives again on the second day, a2 is new on the third.
+    text = {i: json.dumps({n: activity(event_id=i)[n] for n, _ in schemas.ACTIVITY_FIELDS}).encode() for i in ("a1", "a2")}
+    feed = spark.createDataFrame([("user_activity", 0, n, None, text[i], dt.datetime(2025, 6, n, 12))
+                                  for n, i in ((1, "a1"), (2, "a1"), (3, "a2"))], schemas.FEED)
+    log, asked, read = ingest.stored_log(feed, scratch), [], DayTables.read
+    monkeypatch.setattr(DayTables, "read", lambda self, name, days=None: asked.append(days) or read(self, name, days))
+    rows = sorted(arrivals.refresh(spark, log, scratch).collect())
+    assert [(r.arrival_date, r.new_activity) for r in rows] == [(D(2025, 6, 1), 1), (D(2025, 6, 3), 1)]
+    assert asked and all(days is not None for days in asked)
+    assert sorted(arrivals.refresh(spark, log, scratch).collect()) == rows  # taken again, nothing changes
