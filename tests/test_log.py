@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cartwheel.operators import validate
-from cartwheel.plans import publish
+from cartwheel.plans import ingest, publish
 from cartwheel.sources import schemas
 
 from .rows import activity, activity_df, item, purchase, purchase_df
@@ -156,3 +156,15 @@ def test_log_sink_writes_topics_without_sorting(spark, scratch, monkeypatch):
     publish.write_log(records, scratch)
     stored = spark.read.parquet(scratch).select("topic", "key", "value")
     assert sorted(stored.collect()) == sorted(records.collect())
+
+
+def test_checked_log_gives_back_every_record(spark, scratch):
+    orders = [json.dumps(wire(purchase(**own), schemas.PURCHASE_FIELDS)) for own in ({}, {"order_id": None}, {"order_total": "much"})]
+    visit = json.dumps(wire(activity(), schemas.ACTIVITY_FIELDS))
+    feed = feed_of(spark, [("purchases", text) for text in [*orders, "{broken", None]] + [("user_activity", visit), ("user_activity", "[]")])
+    log = ingest.stored_log(feed, scratch)
+    for topic, count in (("purchases", 5), ("user_activity", 2)):
+        plain = validate.decode(ingest.validated(feed), topic).drop("errors")
+        found = ingest.decoded_of(log, topic).select(plain.columns)
+        assert found.count() == count
+        assert sorted(map(str, found.collect())) == sorted(map(str, plain.collect()))
