@@ -34,6 +34,8 @@ MOST_WORDS = 24
 LEAST_REMOVED = 8
 #: Longer words, in bytes, are cut into pieces of up to ``MOST_CHARS`` characters: some scripts have no spaces.
 LONG_WORD, MOST_CHARS = 40, 8
+#: Texts whose paragraphs are signed in one go, which costs less than text by text.
+TOGETHER = 16
 #: A paragraph's id is its document's times this, plus its place there.
 PLACES = 1 << 24
 
@@ -134,14 +136,17 @@ def _signed(docs: DataFrame) -> DataFrame:
         for batch in slices(batches):
             ids, ones, others = ([np.empty(0, np.int64)] for _ in range(3))
             bands = [np.empty((0, BANDS), np.int32)]
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                if found := _shingled(text):
-                    shingles, starts, ends = found
-                    ids.append(doc_id * PLACES + np.arange(len(starts)))
-                    ones.append(over_slices(np.add, shingles, starts, ends).view(np.int64))
-                    mixed = (shingles ^ (shingles >> np.uint64(29))) * _MIX
-                    others.append(over_slices(np.add, mixed ^ (mixed >> np.uint64(32)), starts, ends).view(np.int64))
-                    bands.append(signer.of_slices(shingles, starts, ends).astype(np.int32))
+            found = [(doc_id, *own) for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
+                     if (own := _shingled(text))]
+            for first in range(0, len(found), TOGETHER):
+                _, each, starts, ends = zip(*found[first:first + TOGETHER])
+                before = np.repeat(np.cumsum([0, *map(len, each[:-1])]), [len(own) for own in starts])
+                shingles, starts, ends = np.concatenate(each), np.concatenate(starts) + before, np.concatenate(ends) + before
+                ids += [doc_id * PLACES + np.arange(len(own)) for doc_id, _, own, _ in found[first:first + TOGETHER]]
+                ones.append(over_slices(np.add, shingles, starts, ends).view(np.int64))
+                mixed = (shingles ^ (shingles >> np.uint64(29))) * _MIX
+                others.append(over_slices(np.add, mixed ^ (mixed >> np.uint64(32)), starts, ends).view(np.int64))
+                bands.append(signer.of_slices(shingles, starts, ends).astype(np.int32))
             columns = [np.concatenate(part) for part in (ids, ones, others)]
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in (*columns, *np.concatenate(bands).T.copy())],
                                              names=["paragraph", "one", "other", *BAND_NAMES])
