@@ -252,4 +252,42 @@ def test_large_groups_are_linked_whole_and_linearly(spark, monkeypatch):
             reach = [low if r == high else r for r in reach]
         assert [found.get(i, i) for i in range(len(own))] == reach
         links.append(similar._first_links(members, sets, 80).count())
-    assert links[1] < 2.5 * links[0]
\ No newline at end of file
+    assert links[1] < 2.5 * links[0]
+
+def test_strangers_in_a_long_list_are_not_all_compared(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK", 8)
+    compared, rows = similar._compared, []
+
+    def counted(df, *args):
+        rows[-1] += df.count()
+        return compared(df, *args)
+
+    monkeypatch.setattr(similar, "_compared", counted)
+    for size in (200, 400):
+        # All share the first two shingles, and nothing else.
+        own = [np.append([1, 2], np.arange(10) + 100 * (i + 1)).astype(np.uint64) for i in range(size)]
+        sets = spark.createDataFrame([(i, bytearray(one.tobytes())) for i, one in enumerate(own)], "member long, shingles binary")
+        rows.append(0)
+        assert similar.similar([similar.in_blocks(sets.select("member", F.lit(7).alias("list")))], sets, 80).isEmpty()
+    assert rows[1] < 2.5 * rows[0]
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_long_lists_lose_no_link_of_unequal_sizes(spark, monkeypatch, percent):
+    monkeypatch.setattr(similar, "BLOCK", 4)
+    rng = np.random.default_rng(percent)
+    own = []
+    for family in range(12):
+        base = rng.choice(1000, rng.integers(4, 60), replace=False) + 500 * family
+        own += [np.unique(np.append(rng.choice(base, len(base) - rng.integers(0, 1 + len(base) // 6), replace=False),
+                                    rng.integers(10_000, 10_050, rng.integers(0, 1 + len(base) // 9)))).astype(np.uint64) for _ in range(12)]
+    # Sets may come more than once.
+    sets = spark.createDataFrame([(i, bytearray(one.tobytes())) for i, one in enumerate(own)] * 2, "member long, shingles binary")
+    members = similar.in_blocks(sets.distinct().select("member", F.lit(7).alias("list")))
+    reach = list(range(len(own)))
+    for i, j in similar.spanning_links(own, percent):
+        low, high = sorted((reach[i], reach[j]))
+        reach = [low if r == high else r for r in reach]
+    found = {r.id: r.component for r in similar.similar([members], sets, percent).collect()}
+    assert [found.get(i, i) for i in range(len(own))] == reach
+    assert 12 < len(set(reach)) < len(own)
